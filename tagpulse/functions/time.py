@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_millis(ts: Column, dtype: T.DataType) -> Column:
     """Milliseconds since 1970-01-01 UTC for a timestamp column of type ``dtype``."""
     if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, ts)
+        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+        return F.timestamp_diff("MILLISECOND", epoch, ts)
     if isinstance(dtype, T.TimestampType):
         return F.unix_millis(ts)
     raise TypeError(f"not a timestamp type: {dtype}")

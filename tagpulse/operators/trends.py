@@ -117,18 +117,27 @@ def top_tag_month_stats(filled: DataFrame, top: DataFrame) -> DataFrame:
     return filled.join(F.broadcast(top.select(S.TAG)), S.TAG, "left_semi")
 
 
-def tag_shares(stats_by_tag: DataFrame) -> DataFrame:
-    """Each tag's share of all questions and all views, with its three answer rates.
+def tag_shares_unordered(stats_by_tag: DataFrame) -> DataFrame:
+    """:func:`tag_shares` rows without the final sort, plus ``_order_count``.
 
-    Grand totals come from scalar subqueries; rows keep the leaderboard order.
+    ``_order_count`` is the tag's questionCount, the leaderboard sort key
+    (rounded shares can tie where counts do not).
     """
     total_questions = stats_by_tag.select(F.sum(S.QUESTION_COUNT)).scalar()
     total_views = stats_by_tag.select(F.sum(S.VIEW_COUNT)).scalar()
-    return (stats_by_tag.select(
+    return stats_by_tag.select(
         S.TAG,
         pct(F.col(S.QUESTION_COUNT), total_questions).alias("questions"),
         *[pct(F.col(c), F.col(S.QUESTION_COUNT)).alias(name) for name, c in SHARE_RATES],
         pct(F.col(S.VIEW_COUNT), total_views).alias(S.VIEW_COUNT),
         F.col(S.QUESTION_COUNT).alias("_order_count"))
-        .orderBy(F.desc("_order_count"), S.TAG)
-        .drop("_order_count"))
+
+
+def tag_shares(stats_by_tag: DataFrame) -> DataFrame:
+    """Each tag's share of all questions and all views, with its three answer rates.
+
+    Grand totals come from scalar subqueries; rows keep the leaderboard order.
+    """
+    return (tag_shares_unordered(stats_by_tag)
+            .orderBy(F.desc("_order_count"), S.TAG)
+            .drop("_order_count"))

@@ -310,3 +310,46 @@ def dump_validation_summary(spark, data_dir):
 def dump_tag_month_stats(spark, data_dir):
     """The six measures per tag and month, straight from the dump."""
     return activity.tag_month_stats(dump.ingest_questions(_dump_lines(spark, data_dir)))
+
+
+# Jobs and exports -------------------------------------------------------------
+
+def ingest_dump_tables(spark, data_dir):
+    """Parse the dump once into question, answer and reject tables; rows written per table."""
+    from tagpulse.plans.ingest_job import ingest_dump
+    from tagpulse.session import scratch_path
+    return ingest_dump(spark, _dump_lines(spark, data_dir), scratch_path(spark, "ingest"))
+
+
+def trend_report_job(spark, data_dir, top_n: int = trends.DEFAULT_TOP_N):
+    """The fifteen report folders from the raw dump; rows written per report."""
+    from pyspark import StorageLevel
+    from tagpulse.plans.reports import run_trend_reports
+    from tagpulse.session import scratch_path
+    classified = dump.classify_lines(_dump_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = run_trend_reports(spark, dump.questions_of(classified), dump.answers_of(classified),
+                                   scratch_path(spark, "trend-reports"), top_n)
+    finally:
+        classified.unpersist()
+    return counts
+
+
+def trend_reports_from_tables(spark, data_dir, top_n: int = trends.DEFAULT_TOP_N):
+    """The fifteen report folders from loaded tables; rows written per report."""
+    from tagpulse.plans.reports import run_trend_reports
+    from tagpulse.session import scratch_path
+    return run_trend_reports(spark, _questions(spark, data_dir), _answers(spark, data_dir),
+                             scratch_path(spark, "trend-reports"), top_n)
+
+
+def tag_stats_single_csv(spark, data_dir):
+    """The tag leaderboard as one headed CSV file, read back."""
+    from pyspark.sql import functions as F
+    from tagpulse import schema as S
+    from tagpulse.plans.export import read_csv, write_single_csv
+    from tagpulse.session import scratch_path
+    board = tag_stats(spark, data_dir)
+    path = scratch_path(spark, "tag-stats-csv")
+    write_single_csv(board, path, [F.desc(S.QUESTION_COUNT), F.asc(S.TAG)])
+    return read_csv(spark, path, board.schema)
