@@ -1,0 +1,46 @@
+"""Small canonical question and answer tables for tests.
+
+``Site`` builds questions the way the report fixtures describe them: tags,
+month, declared answers, views, accepted id; answers added to a question raise
+its declared answer count by one.
+"""
+
+from tagpulse import schema as S
+
+HOUR = 3_600_000
+MONTHS = {"Jan": "2017-01-01", "Feb": "2017-02-01", "Mar": "2017-03-01"}
+
+
+class Site:
+    def __init__(self):
+        self.questions = []
+        self.answers = []
+        self._next_id = 1
+
+    def _id(self):
+        self._next_id += 1
+        return self._next_id
+
+    def ask(self, tags, month="Jan", a=0, v=0, acc=None, answers=(), copies=1, ts=0, owner=None):
+        """Add ``copies`` questions; ``answers`` is a list of (delay_ms, owner, accepted)."""
+        for _ in range(copies):
+            qid = self._id()
+            accepted = acc
+            for delay, answer_owner, is_accepted in answers:
+                aid = self._id()
+                self.answers.append((aid, qid, MONTHS.get(month, month), ts + delay, answer_owner))
+                if is_accepted:
+                    accepted = aid
+            declared = a + len(answers)
+            for tag in tags:
+                self.questions.append((qid, declared, accepted, v, tag, MONTHS.get(month, month), ts, owner))
+        return self
+
+    def frames(self, spark):
+        q = spark.createDataFrame(self.questions, S.QUESTION_SCHEMA)
+        a = spark.createDataFrame(self.answers, S.ANSWER_SCHEMA)
+        return q, a
+
+
+def rows(df):
+    return sorted(tuple(r) for r in df.collect())
