@@ -27,7 +27,7 @@ def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dump.read_dump_lines(spark, f"{data_dir.rstrip('/')}/post_xml.parquet", fmt="parquet")
+    return read_table(spark, data_dir, "post_xml")
 
 
 def _posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -25,11 +25,25 @@ from tagpulse.plans.export import path_exists, write_single_csv
 
 log = logging.getLogger(__name__)
 
-_MONTHLY_ORDER = [S.TAG, S.MONTH]
-_LEADERBOARD_ORDER = [F.desc(S.QUESTION_COUNT), F.asc(S.TAG)]
-_DELAY_ORDER = [F.asc(S.AVG_TIME_MS), F.asc(S.TAG)]
-_USER_COUNT_ORDER = [F.desc(S.COUNT_AGG), F.asc(S.TAG)]
-_PER_USER_ORDER = [F.desc(S.ANSWER_COUNT), F.asc(S.TAG), F.asc_nulls_first(S.A_OWNER)]
+def _monthly_order():
+    return [F.asc(S.TAG), F.asc(S.MONTH)]
+
+
+def _leaderboard_order():
+    return [F.desc(S.QUESTION_COUNT), F.asc(S.TAG)]
+
+
+def _delay_order():
+    return [F.asc(S.AVG_TIME_MS), F.asc(S.TAG)]
+
+
+def _user_count_order():
+    return [F.desc(S.COUNT_AGG), F.asc(S.TAG)]
+
+
+def _per_user_order():
+    return [F.desc(S.ANSWER_COUNT), F.asc(S.TAG), F.asc_nulls_first(S.A_OWNER)]
+
 
 # Report folder names, in the order the job writes them.
 REPORT_NAMES = [
@@ -76,22 +90,22 @@ def build_reports(questions: DataFrame, answers: DataFrame, top_n: int = trends.
     accepted_per_user = shared(community.accepted_answers_by_tag_user(questions, answers))
 
     return {
-        "allStatsByTagAndMonth": (filled, _MONTHLY_ORDER),
-        "allStatsByTagAndMonthInPercentage": (trends.month_shares(filled), _MONTHLY_ORDER),
-        "allStatsByTag": (by_tag, _LEADERBOARD_ORDER),
-        "allStatsByTagFromTop": (trends.top_tag_stats(by_tag, top_n), _LEADERBOARD_ORDER),
+        "allStatsByTagAndMonth": (filled, _monthly_order()),
+        "allStatsByTagAndMonthInPercentage": (trends.month_shares(filled), _monthly_order()),
+        "allStatsByTag": (by_tag, _leaderboard_order()),
+        "allStatsByTagFromTop": (trends.top_tag_stats(by_tag, top_n), _leaderboard_order()),
         "allStatsByTagInPercentage": (trends.tag_shares_unordered(by_tag),
                                       [F.desc("_order_count"), F.asc(S.TAG)]),
-        "allStatsByTagAndMonthFromTop": (top_monthly, _MONTHLY_ORDER),
-        "allStatsByTagAndMonthInPercentageFromTop": (trends.month_shares(top_monthly), _MONTHLY_ORDER),
-        "timeToFirstAnswerByTag": (latency.delay_by_tag(first), _DELAY_ORDER),
+        "allStatsByTagAndMonthFromTop": (top_monthly, _monthly_order()),
+        "allStatsByTagAndMonthInPercentageFromTop": (trends.month_shares(top_monthly), _monthly_order()),
+        "timeToFirstAnswerByTag": (latency.delay_by_tag(first), _delay_order()),
         "timeToFirstAnswerAverage": (latency.delay_overall(first), []),
-        "timeToAcceptedAnswerByTag": (latency.delay_by_tag(accepted), _DELAY_ORDER),
+        "timeToAcceptedAnswerByTag": (latency.delay_by_tag(accepted), _delay_order()),
         "timeToAcceptedAnswerAverage": (latency.delay_overall(accepted), []),
-        "answerCountByTagAndUserId": (per_user, _PER_USER_ORDER),
-        "answererCountByTag": (community.users_by_tag(per_user), _USER_COUNT_ORDER),
-        "acceptedAnswerCountByTagUserId": (accepted_per_user, _PER_USER_ORDER),
-        "expertCountByTag": (community.users_by_tag(accepted_per_user), _USER_COUNT_ORDER),
+        "answerCountByTagAndUserId": (per_user, _per_user_order()),
+        "answererCountByTag": (community.users_by_tag(per_user), _user_count_order()),
+        "acceptedAnswerCountByTagUserId": (accepted_per_user, _per_user_order()),
+        "expertCountByTag": (community.users_by_tag(accepted_per_user), _user_count_order()),
     }
 
 

@@ -68,7 +68,7 @@ def read_dump_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFr
     """
     if fmt == "text":
         return spark.read.text(path)
-    return spark.read.format(fmt).load(path).select(S.LINE)
+    return spark.read.schema(f"{S.LINE} string").format(fmt).load(path).select(S.LINE)
 
 
 def post_row_lines(lines: DataFrame) -> DataFrame:

@@ -20,9 +20,23 @@ QUESTION_TAG_ROW_COLUMNS = [
 ]
 
 
+# Declared schemas of the loaded tables: reading with them skips footer-based
+# schema inference, which over many files is a job of its own.
+TABLE_SCHEMAS = {
+    "question_posts": ("qid bigint, title string, tags string, creation_date timestamp_ntz, "
+                       "view_count bigint, answer_count bigint, accepted_answer_id bigint, "
+                       "owner_user_id bigint, score int"),
+    "answer_posts": "aid bigint, parent_id bigint, creation_date timestamp_ntz, owner_user_id bigint, score int",
+    "post_xml": "value string",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the parquet table ``name`` under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read the parquet table ``name`` under ``data_dir`` (declared schema when known)."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def question_tag_rows(question_posts: DataFrame) -> DataFrame:
