@@ -141,3 +141,22 @@ def tag_shares(stats_by_tag: DataFrame) -> DataFrame:
     return (tag_shares_unordered(stats_by_tag)
             .orderBy(F.desc("_order_count"), S.TAG)
             .drop("_order_count"))
+
+
+def tag_yearly_growth(filled: DataFrame) -> DataFrame:
+    """Questions per tag and calendar year, with the change against the previous year.
+
+    Built on the gap-filled monthly series, so every tag has every year of the
+    site's range and a year without questions counts as 0. ``previousCount``
+    and the changes are null in the first year; ``changePct`` is null when the
+    previous year had no questions. The window per tag holds one row per year.
+    """
+    yearly = (filled.groupBy(S.TAG, F.col(S.MONTH).substr(1, 4).alias("year"))
+              .agg(F.sum(S.QUESTION_COUNT).cast("bigint").alias(S.QUESTION_COUNT)))
+    previous = F.lag(S.QUESTION_COUNT).over(Window.partitionBy(S.TAG).orderBy("year"))
+    with_previous = yearly.withColumn("previousCount", previous)
+    change = F.col(S.QUESTION_COUNT) - F.col("previousCount")
+    return with_previous.select(
+        S.TAG, "year", S.QUESTION_COUNT, "previousCount",
+        change.alias("change"),
+        pct(change, F.col("previousCount")).alias("changePct"))

@@ -353,3 +353,8 @@ def tag_stats_single_csv(spark, data_dir):
     path = scratch_path(spark, "tag-stats-csv")
     write_single_csv(board, path, [F.desc(S.QUESTION_COUNT), F.asc(S.TAG)])
     return read_csv(spark, path, board.schema)
+
+
+def tag_yearly_growth(spark, data_dir):
+    """Questions per tag and year, with the change against the previous year."""
+    return trends.tag_yearly_growth(tag_month_stats_filled(spark, data_dir))

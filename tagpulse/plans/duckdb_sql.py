@@ -367,3 +367,11 @@ _REPORT_SOURCES = [
 TREND_REPORTS_FROM_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows"
     for name, sql in _REPORT_SOURCES)
+
+TAG_YEARLY_GROWTH_SQL = _with(_TM, _CALENDAR, _FILLED) + f"""
+SELECT tag, year, questionCount, previousCount, questionCount - previousCount AS change,
+       {_pct('questionCount - previousCount', 'previousCount')} AS changePct
+FROM (SELECT tag, year, questionCount,
+             lag(questionCount) OVER (PARTITION BY tag ORDER BY year) AS previousCount
+      FROM (SELECT tag, substring(month, 1, 4) AS year, CAST(sum(questionCount) AS BIGINT) AS questionCount
+            FROM filled GROUP BY tag, substring(month, 1, 4)))"""

@@ -14,6 +14,7 @@ per run.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -126,12 +127,14 @@ def written_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFrame, out_dir: str,
-                      top_n: int = trends.DEFAULT_TOP_N, overwrite: bool = False) -> DataFrame:
+                      top_n: int = trends.DEFAULT_TOP_N, overwrite: bool = False,
+                      writers: int = 4) -> DataFrame:
     """Write the fifteen report folders under ``out_dir``; return ``report, rows``.
 
     Existing report folders are refused (before anything is written) unless
     ``overwrite`` is set; with it every folder is rewritten whole, so a rerun
     after a stop leaves complete reports. The distinct tag count is logged.
+    ``writers`` report writes run at a time.
     """
     out_dir = out_dir.rstrip("/")
     if not overwrite:
@@ -143,9 +146,14 @@ def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFr
         reports = build_reports(questions, answers, top_n, persisted)
         tags = activity.tag_count(questions).first()["tagCount"]
         log.info("distinct tags: %d", tags)
-        for name in REPORT_NAMES:
-            frame, order = reports[name]
-            write_single_csv(frame, f"{out_dir}/{name}", order, overwrite=overwrite)
+        # The writes are independent jobs; submitting them together lets Spark
+        # overlap their stages instead of idling while one single-file writer runs.
+        with ThreadPoolExecutor(max_workers=writers) as pool:
+            futures = [pool.submit(write_single_csv, reports[name][0], f"{out_dir}/{name}",
+                                   reports[name][1], overwrite)
+                       for name in REPORT_NAMES]
+            for future in futures:
+                future.result()
     finally:
         for frame in persisted:
             frame.unpersist()
