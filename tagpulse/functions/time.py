@@ -20,9 +20,18 @@ def epoch_millis(ts: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"not a timestamp type: {dtype}")
 
 
-def month_bucket(ts: Column) -> Column:
-    """First day of the timestamp's month as ``yyyy-MM-01`` text."""
-    return F.date_format(ts, "yyyy-MM-01")
+def month_bucket(ts: Column, dtype: T.DataType) -> Column:
+    """First day of the timestamp's month (UTC) as ``yyyy-MM-01`` text.
+
+    Goes through a DATE and its ISO text, never through a zone-aware format.
+    """
+    if isinstance(dtype, T.TimestampNTZType):
+        day = ts.cast("date")
+    elif isinstance(dtype, T.TimestampType):
+        day = F.date_from_unix_date(F.floor(F.unix_millis(ts) / F.lit(86_400_000)).cast("int"))
+    else:
+        raise TypeError(f"not a timestamp type: {dtype}")
+    return F.trunc(day, "month").cast("string")
 
 
 def month_of_text(text: Column) -> Column:

@@ -33,7 +33,7 @@ def _months_between(bounds: Column) -> Column:
 
 
 def _month_text(day: Column) -> Column:
-    return F.date_format(day, "yyyy-MM-dd")
+    return day.cast("string")
 
 
 def month_calendar(frame: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_xml")
 
 
+def _parse_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Dump lines for the XML parse, spread over the cores when stored as one split.
+    return dump.spread_lines(_dump_lines(spark, data_dir), spark.sparkContext.defaultParallelism)
+
+
 def _posts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "question_posts"), read_table(spark, data_dir, "answer_posts")
 
@@ -289,27 +294,27 @@ def post_row_lines(spark, data_dir):
 
 def ingest_questions(spark, data_dir):
     """Question rows parsed from the dump."""
-    return dump.ingest_questions(_dump_lines(spark, data_dir))
+    return dump.ingest_questions(_parse_input(spark, data_dir))
 
 
 def ingest_answers(spark, data_dir):
     """Answer rows parsed from the dump."""
-    return dump.ingest_answers(_dump_lines(spark, data_dir))
+    return dump.ingest_answers(_parse_input(spark, data_dir))
 
 
 def rejected_rows(spark, data_dir):
     """Dump row lines that cannot be read as a question or an answer."""
-    return dump.rejected_rows(_dump_lines(spark, data_dir))
+    return dump.rejected_rows(_parse_input(spark, data_dir))
 
 
 def dump_validation_summary(spark, data_dir):
     """Dump line counts per disposition."""
-    return dump.validation_summary(dump.classify_lines(_dump_lines(spark, data_dir)))
+    return dump.validation_summary(dump.classify_lines(_parse_input(spark, data_dir)))
 
 
 def dump_tag_month_stats(spark, data_dir):
     """The six measures per tag and month, straight from the dump."""
-    return activity.tag_month_stats(dump.ingest_questions(_dump_lines(spark, data_dir)))
+    return activity.tag_month_stats(dump.ingest_questions(_parse_input(spark, data_dir)))
 
 
 # Jobs and exports -------------------------------------------------------------
@@ -318,7 +323,7 @@ def ingest_dump_tables(spark, data_dir):
     """Parse the dump once into question, answer and reject tables; rows written per table."""
     from tagpulse.plans.ingest_job import ingest_dump
     from tagpulse.session import scratch_path
-    return ingest_dump(spark, _dump_lines(spark, data_dir), scratch_path(spark, "ingest"))
+    return ingest_dump(spark, _parse_input(spark, data_dir), scratch_path(spark, "ingest"))
 
 
 def trend_report_job(spark, data_dir, top_n: int = trends.DEFAULT_TOP_N):
@@ -326,7 +331,7 @@ def trend_report_job(spark, data_dir, top_n: int = trends.DEFAULT_TOP_N):
     from pyspark import StorageLevel
     from tagpulse.plans.reports import run_trend_reports
     from tagpulse.session import scratch_path
-    classified = dump.classify_lines(_dump_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = dump.classify_lines(_parse_input(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = run_trend_reports(spark, dump.questions_of(classified), dump.answers_of(classified),
                                    scratch_path(spark, "trend-reports"), top_n)

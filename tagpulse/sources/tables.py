@@ -48,7 +48,7 @@ def question_tag_rows(question_posts: DataFrame) -> DataFrame:
     return question_posts.select(
         "qid",
         F.explode(tag_array(F.col("tags"))).alias("tag"),
-        month_bucket(F.col("creation_date")).alias("month"),
+        month_bucket(F.col("creation_date"), created).alias("month"),
         epoch_millis(F.col("creation_date"), created).alias("q_ms"),
         "answer_count",
         "accepted_answer_id",
@@ -78,7 +78,7 @@ def answers_from_posts(answer_posts: DataFrame) -> DataFrame:
     return answer_posts.select(
         F.col("aid").alias(S.AID),
         F.col("parent_id").alias(S.PARENT_ID),
-        month_bucket(F.col("creation_date")).alias(S.MONTH),
+        month_bucket(F.col("creation_date"), created).alias(S.MONTH),
         epoch_millis(F.col("creation_date"), created).alias(S.A_TIMESTAMP),
         F.col("owner_user_id").alias(S.A_OWNER),
     )

@@ -67,3 +67,12 @@ def test_epoch_millis_ignores_session_zone(spark):
     df = spark.createDataFrame([(ts,)], "ts timestamp_ntz")
     got = df.select(epoch_millis(F.col("ts"), df.schema["ts"].dataType)).first()[0]
     assert got == 1400025510457
+
+
+def test_month_bucket_at_month_edges_ignores_session_zone(spark):
+    from tagpulse.functions import month_bucket
+    values = [datetime.datetime(2018, 10, 31, 23, 59, 59, 999000), datetime.datetime(2018, 11, 1, 0, 0),
+              datetime.datetime(2018, 11, 4, 0, 30)]
+    df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+    got = [r[0] for r in df.select(month_bucket(F.col("ts"), df.schema["ts"].dataType)).collect()]
+    assert got == ["2018-10-01", "2018-11-01", "2018-11-01"]
