@@ -3,11 +3,13 @@
     python -m tagpulse ingest  --dump posts.xml --out tables/
     python -m tagpulse reports --dump posts.xml --out reports/ [--top 100] [--overwrite]
     python -m tagpulse reports --tables warehouse/ --out reports/
+    python -m tagpulse reports --ingested tables/ --out reports/
     python -m tagpulse export  --tables warehouse/ --out leaderboard/ [--overwrite]
 
 ``--dump`` is a posts.xml file or folder (``--dump-format parquet`` for lines
 stored as a ``value`` column); ``--tables`` is a folder holding the parquet
-tables ``question_posts`` and ``answer_posts``. The session comes from
+tables ``question_posts`` and ``answer_posts``; ``--ingested`` is the output
+folder of an earlier ``ingest`` run. The session comes from
 spark-submit or, when run directly, a local one.
 """
 
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tagpulse import schema as S
 from tagpulse.operators import activity, trends
 from tagpulse.plans.export import write_single_csv
-from tagpulse.plans.ingest_job import ingest_dump
+from tagpulse.plans.ingest_job import ingest_dump, read_ingested
 from tagpulse.plans.reports import run_trend_reports
 from tagpulse.session import build_session
 from tagpulse.sources import dump
@@ -35,6 +37,7 @@ def _parser():
         p.add_argument("--dump")
         p.add_argument("--dump-format", default="text")
         p.add_argument("--tables")
+        p.add_argument("--ingested")
         p.add_argument("--out", required=True)
         p.add_argument("--top", type=int, default=trends.DEFAULT_TOP_N)
         p.add_argument("--overwrite", action="store_true")
@@ -53,6 +56,9 @@ def main(argv=None):
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         result = run_trend_reports(spark, dump.questions_of(classified), dump.answers_of(classified),
                                    args.out, args.top, args.overwrite)
+    elif args.command == "reports" and args.ingested:
+        questions, answers, _ = read_ingested(spark, args.ingested)
+        result = run_trend_reports(spark, questions, answers, args.out, args.top, args.overwrite)
     elif args.command == "reports":
         result = run_trend_reports(spark, questions_from_posts(read_table(spark, args.tables, "question_posts")),
                                    answers_from_posts(read_table(spark, args.tables, "answer_posts")),
