@@ -49,10 +49,14 @@ def main(argv=None):
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = build_session(master=args.master)
+    if args.dump:
+        # An unsplittable dump (one compressed file) is spread over the cores before parsing.
+        lines = dump.spread_lines(dump.read_dump_lines(spark, args.dump, args.dump_format),
+                                  spark.sparkContext.defaultParallelism)
     if args.command == "ingest":
-        result = ingest_dump(spark, dump.read_dump_lines(spark, args.dump, args.dump_format), args.out)
+        result = ingest_dump(spark, lines, args.out)
     elif args.command == "reports" and args.dump:
-        classified = dump.classify_lines(dump.read_dump_lines(spark, args.dump, args.dump_format))
+        classified = dump.classify_lines(lines)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         result = run_trend_reports(spark, dump.questions_of(classified), dump.answers_of(classified),
                                    args.out, args.top, args.overwrite)

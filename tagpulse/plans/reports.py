@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schema as S
 from tagpulse.operators import activity, community, latency, trends
-from tagpulse.plans.export import path_exists, write_single_csv
+from tagpulse.plans.export import CSV_OPTIONS, path_exists, write_single_csv
 
 log = logging.getLogger(__name__)
 
@@ -112,7 +112,6 @@ def build_reports(questions: DataFrame, answers: DataFrame, top_n: int = trends.
 
 def written_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``report, rows`` for the report folders under ``out_dir``, counted from the files."""
-    from tagpulse.plans.export import CSV_OPTIONS
     counts = [
         spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
         .csv(f"{out_dir}/{name}")
