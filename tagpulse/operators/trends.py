@@ -160,3 +160,31 @@ def tag_yearly_growth(filled: DataFrame) -> DataFrame:
         S.TAG, "year", S.QUESTION_COUNT, "previousCount",
         change.alias("change"),
         pct(change, F.col("previousCount")).alias("changePct"))
+
+
+def tag_lifetimes(stats: DataFrame) -> DataFrame:
+    """Each tag's first and last month with questions, active months and total questions.
+
+    Input is monthly statistics (one row per tag and month with questions).
+    """
+    return stats.groupBy(S.TAG).agg(
+        F.min(S.MONTH).alias("firstMonth"),
+        F.max(S.MONTH).alias("lastMonth"),
+        F.count(F.lit(1)).alias("activeMonths"),
+        F.sum(S.QUESTION_COUNT).cast("bigint").alias(S.QUESTION_COUNT))
+
+
+def new_tags_by_month(stats: DataFrame) -> DataFrame:
+    """Number of tags whose first question falls in each month (months with none are absent)."""
+    return (tag_lifetimes(stats).groupBy(F.col("firstMonth").alias(S.MONTH))
+            .agg(F.count(F.lit(1)).alias("newTags")))
+
+
+def tag_month_ranks(stats: DataFrame) -> DataFrame:
+    """Each tag's 1-based popularity rank within each month it has questions.
+
+    Ranked by questionCount descending, ties by tag. A month's window holds one
+    row per tag active that month, so its size is bounded by the tag vocabulary.
+    """
+    rank = F.row_number().over(Window.partitionBy(S.MONTH).orderBy(F.desc(S.QUESTION_COUNT), F.asc(S.TAG)))
+    return stats.select(S.MONTH, S.TAG, rank.cast("int").alias("rank"), S.QUESTION_COUNT)

@@ -359,3 +359,18 @@ def tag_stats_single_csv(spark, data_dir):
 def tag_yearly_growth(spark, data_dir):
     """Questions per tag and year, with the change against the previous year."""
     return trends.tag_yearly_growth(tag_month_stats_filled(spark, data_dir))
+
+
+def tag_lifetimes(spark, data_dir):
+    """First and last month, active months and questions of every tag."""
+    return trends.tag_lifetimes(activity.tag_month_stats(_questions(spark, data_dir)))
+
+
+def new_tags_by_month(spark, data_dir):
+    """Tags first asked about in each month."""
+    return trends.new_tags_by_month(activity.tag_month_stats(_questions(spark, data_dir)))
+
+
+def tag_month_ranks(spark, data_dir):
+    """Each tag's popularity rank within each month."""
+    return trends.tag_month_ranks(activity.tag_month_stats(_questions(spark, data_dir)))

@@ -375,3 +375,18 @@ FROM (SELECT tag, year, questionCount,
              lag(questionCount) OVER (PARTITION BY tag ORDER BY year) AS previousCount
       FROM (SELECT tag, substring(month, 1, 4) AS year, CAST(sum(questionCount) AS BIGINT) AS questionCount
             FROM filled GROUP BY tag, substring(month, 1, 4)))"""
+
+TAG_LIFETIMES_SQL = _with(_TM) + """
+SELECT tag, min(month) AS firstMonth, max(month) AS lastMonth, count(*) AS activeMonths,
+       CAST(sum(questionCount) AS BIGINT) AS questionCount
+FROM tm GROUP BY tag"""
+
+NEW_TAGS_BY_MONTH_SQL = _with(_TM) + """
+SELECT firstMonth AS month, count(*) AS newTags
+FROM (SELECT tag, min(month) AS firstMonth FROM tm GROUP BY tag) GROUP BY firstMonth"""
+
+TAG_MONTH_RANKS_SQL = _with(_TM) + """
+SELECT month, tag,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY questionCount DESC, tag) AS INTEGER) AS rank,
+       questionCount
+FROM tm"""
