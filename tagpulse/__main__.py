@@ -1,6 +1,6 @@
 """Command line: run the ingest job, the report job or the leaderboard export.
 
-    python -m tagpulse ingest  --dump posts.xml --out tables/
+    python -m tagpulse ingest  --dump posts.xml --out tables/ [--overwrite]
     python -m tagpulse reports --dump posts.xml --out reports/ [--top 100] [--overwrite]
     python -m tagpulse reports --tables warehouse/ --out reports/
     python -m tagpulse reports --ingested tables/ --out reports/
@@ -54,7 +54,7 @@ def main(argv=None):
         lines = dump.spread_lines(dump.read_dump_lines(spark, args.dump, args.dump_format),
                                   spark.sparkContext.defaultParallelism)
     if args.command == "ingest":
-        result = ingest_dump(spark, lines, args.out)
+        result = ingest_dump(spark, lines, args.out, args.overwrite)
     elif args.command == "reports" and args.dump:
         classified = dump.classify_lines(lines)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)

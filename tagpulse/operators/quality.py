@@ -2,7 +2,7 @@
 
 The reports count posts as delivered; these checks show where the delivery
 disagrees with itself (dangling ids, declared counts that differ from the
-answers present, repeated ids) so a data team can judge the reports.
+answers present, repeated ids) so a data team can weigh the reports.
 
 Inputs are the loaded tables ``question_posts`` (qid, tags, creation_date,
 view_count, answer_count, accepted_answer_id, owner_user_id, ...) and

@@ -11,17 +11,25 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
 
 TABLES = ["questions", "answers", "rejects"]
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Write ``questions``, ``answers`` and ``rejects`` parquet tables under ``out_dir``.
 
-    Returns ``name, rows`` counted from the written tables.
+    Existing tables are refused (before anything is written) unless
+    ``overwrite`` is set; with it each table is replaced whole, so a rerun
+    after a stop leaves exactly one copy of every row. Returns ``name, rows``
+    counted from the written tables.
     """
     out_dir = out_dir.rstrip("/")
+    if not overwrite:
+        existing = [n for n in TABLES if path_exists(spark, f"{out_dir}/{n}")]
+        if existing:
+            raise FileExistsError(f"tables already exist: {existing}")
     classified = dump.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames = {
@@ -30,7 +38,8 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFram
             "rejects": dump.rejects_of(classified),
         }
         for name in TABLES:
-            frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            frames[name].write.mode("overwrite" if overwrite else "errorifexists") \
+                .parquet(f"{out_dir}/{name}")
     finally:
         classified.unpersist()
     return written_counts(spark, out_dir)

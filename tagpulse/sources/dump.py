@@ -162,14 +162,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(~post_type.rlike(INTEGER), F.lit("bad PostTypeId"))
               .when(type_num == 1, question_problem)
               .when(type_num == 2, answer_problem))
-    judged = typed.select("*", reason.alias("reason"))
+    reasoned = typed.select("*", reason.alias("reason"))
 
     kind = (F.when(~F.col("_is_row"), F.lit("not_a_row"))
             .when(F.col("reason").isNotNull(), F.lit("rejected"))
             .when(type_num == 1, F.lit("question"))
             .when(type_num == 2, F.lit("answer"))
             .otherwise(F.lit("other_type")))
-    decided = judged.select("*", kind.alias("kind"))
+    decided = reasoned.select("*", kind.alias("kind"))
     post = F.col("kind").isin("question", "answer")
     # The result is produced by a generator, so filters applied later (on kind)
     # stay above it instead of being pushed down and re-evaluating the checks.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tagpulse import schema as S
 from tagpulse.functions import spell_duration, tag_array
 from tagpulse.operators import activity, trends
-from tests.dump_reference import cut_tags
+from tests.strict_dump_rules import cut_tags
 
 UNITS = [("week", 604_800_000), ("day", 86_400_000), ("hour", 3_600_000),
          ("minute", 60_000), ("second", 1_000), ("millisecond", 1)]
@@ -28,6 +28,7 @@ def spelled(ms):
 
 
 def test_tag_cutting_matches_the_rule_on_random_text(spark):
+    # Random text made up for the test, dense in the characters the rule cares about.
     rng = random.Random(7)
     alphabet = ["<", ">", "<", ">", "|", "a", "b", " ", "é", "\n", "><"]
     values = [None, ""] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9))) for _ in range(600)]
