@@ -143,7 +143,8 @@ def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFr
     persisted: list = []
     try:
         reports = build_reports(questions, answers, top_n, persisted)
-        tags = activity.tag_count(questions).first()["tagCount"]
+        # The leaderboard has one row per distinct tag and is already persisted.
+        tags = reports["allStatsByTag"][0].count()
         log.info("distinct tags: %d", tags)
         # The writes are independent jobs; submitting them together lets Spark
         # overlap their stages instead of idling while one single-file writer runs.
