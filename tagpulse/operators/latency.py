@@ -5,10 +5,10 @@ that tag and its matching answers, of answer time minus question time. Negative
 delays (answers dated before their question) are kept; see
 :func:`tagpulse.operators.quality.answers_before_question` to find them.
 
-Answers are reduced to one row per join key before the join (earliest time per
-parent or per answer id), so a question with many answers or a repeated answer
-row costs one joined row, and the join output already has the partitioning
-that the (qid, tag) aggregate needs.
+Both join sides are reduced to one row per key before the join (earliest
+answer time per parent or answer id; latest asked time per question row key),
+so a question with many answers, or a row delivered many times, costs one
+joined row and never reaches a reducer whole.
 """
 
 from pyspark.sql import DataFrame
@@ -23,14 +23,18 @@ def time_to_first_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Delay to the earliest answer per (qid, tag), for questions declaring answers.
 
     A question declaring 0 answers has no row even when answers exist; answers
-    whose parent is not loaded drop out.
+    whose parent is not loaded drop out. Both sides are reduced before the
+    join: answers to their earliest time per question, question rows to the
+    latest asked time per (qid, tag), so repeated copies of a row collapse
+    map-side. The minimum over all pairs is then earliest answer minus latest
+    asked time.
     """
     first = (answers.groupBy(F.col(S.PARENT_ID).alias(S.QID))
              .agg(F.min(S.A_TIMESTAMP).alias("_first_ms")))
-    asked = questions.filter(F.col(S.ANSWER_COUNT) > 0).select(S.QID, S.TAG, S.Q_TIMESTAMP)
+    asked = (questions.filter(F.col(S.ANSWER_COUNT) > 0)
+             .groupBy(S.QID, S.TAG).agg(F.max(S.Q_TIMESTAMP).alias("_asked_ms")))
     return (asked.join(first, S.QID)
-            .groupBy(S.QID, S.TAG)
-            .agg(F.min(F.col("_first_ms") - F.col(S.Q_TIMESTAMP)).alias(S.TIME_MS)))
+            .select(S.QID, S.TAG, (F.col("_first_ms") - F.col("_asked_ms")).alias(S.TIME_MS)))
 
 
 def time_to_accepted_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -38,15 +42,17 @@ def time_to_accepted_answer(questions: DataFrame, answers: DataFrame) -> DataFra
 
     The answer's parent and the declared answer count are not checked, so an
     accepted answer filed under another question still counts; an accepted id
-    matching no answer gives no row.
+    matching no answer gives no row. Both sides are reduced per join key first
+    (see :func:`time_to_first_answer`).
     """
     accepted = (answers.groupBy(F.col(S.AID).alias(S.ACCEPTED_ANSWER_ID))
                 .agg(F.min(S.A_TIMESTAMP).alias("_accepted_ms")))
     asked = (questions.filter(F.col(S.ACCEPTED_ANSWER_ID).isNotNull())
-             .select(S.QID, S.TAG, S.Q_TIMESTAMP, S.ACCEPTED_ANSWER_ID))
+             .groupBy(S.QID, S.TAG, S.ACCEPTED_ANSWER_ID)
+             .agg(F.max(S.Q_TIMESTAMP).alias("_asked_ms")))
     return (asked.join(accepted, S.ACCEPTED_ANSWER_ID)
             .groupBy(S.QID, S.TAG)
-            .agg(F.min(F.col("_accepted_ms") - F.col(S.Q_TIMESTAMP)).alias(S.TIME_MS)))
+            .agg(F.min(F.col("_accepted_ms") - F.col("_asked_ms")).alias(S.TIME_MS)))
 
 
 def delay_text(delays: DataFrame) -> DataFrame:
