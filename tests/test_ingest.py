@@ -140,3 +140,21 @@ def test_single_parse_in_plan(spark, data_root):
     plan = dump.questions_of(dump.classify_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_dump_tag_month_stats_matches_plain_aggregation(spark, data_root):
+    from tagpulse.plans import catalog
+    folder = os.path.join(data_root, "odd")
+    lines = [r.value for r in dump.read_dump_lines(spark, os.path.join(folder, "post_xml.parquet"), "parquet").collect()]
+    _, questions, _, _ = _expected(lines)
+    expected = collections.defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for qid, answers, accepted, views, tag, month, ms, owner in questions:
+        m = expected[(tag, month)]
+        m[0] += 1
+        m[1] += answers
+        m[2] += answers > 0
+        m[3] += answers == 0
+        m[4] += accepted is not None
+        m[5] += views
+    got = {(r.tag, r.month): list(r)[2:] for r in catalog.dump_tag_month_stats(spark, folder).collect()}
+    assert got == dict(expected)
