@@ -88,3 +88,24 @@ def test_validation_summary_adds_up(spark, data_root):
     total = summary.agg(F.sum("lines")).first()[0]
     assert total == spark.read.parquet(os.path.join(folder, "post_xml.parquet")).count()
     assert summary.count() == 5
+
+
+def test_every_report_file_round_trips(spark, data_root, scratch):
+    from tagpulse.plans.reports import build_reports
+    folder = os.path.join(data_root, "odd")
+    questions = questions_from_posts(read_table(spark, folder, "question_posts"))
+    answers = answers_from_posts(read_table(spark, folder, "answer_posts"))
+    out = os.path.join(scratch, "reports")
+    run_trend_reports(spark, questions, answers, out, top_n=20).collect()
+    persisted = []
+    try:
+        for name, (frame, order) in build_reports(questions, answers, 20, persisted).items():
+            keep = [c for c in frame.columns if not c.startswith("_")]
+            expected = [tuple(r) for r in frame.orderBy(*order).select(*keep).collect()] if order else \
+                [tuple(r) for r in frame.select(*keep).collect()]
+            schema = frame.select(*keep).schema
+            got = [tuple(r) for r in read_csv(spark, os.path.join(out, name), schema).collect()]
+            assert got == expected, name
+    finally:
+        for frame in persisted:
+            frame.unpersist()
