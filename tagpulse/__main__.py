@@ -5,11 +5,15 @@
     python -m tagpulse reports --tables warehouse/ --out reports/
     python -m tagpulse reports --ingested tables/ --out reports/
     python -m tagpulse export  --tables warehouse/ --out leaderboard/ [--overwrite]
+    python -m tagpulse stream  --source incoming/ --out live/ --checkpoint cp/ [--once]
 
 ``--dump`` is a posts.xml file or folder (``--dump-format parquet`` for lines
 stored as a ``value`` column); ``--tables`` is a folder holding the parquet
 tables ``question_posts`` and ``answer_posts``; ``--ingested`` is the output
-folder of an earlier ``ingest`` run. The session comes from
+folder of an earlier ``ingest`` run. ``stream`` keeps ``live/tables`` (questions,
+answers, rejects) and ``live/stats`` (monthly statistics) current while dump
+files arrive in ``incoming/``; ``--once`` processes what has arrived and stops.
+The session comes from
 spark-submit or, when run directly, a local one.
 """
 
@@ -27,12 +31,14 @@ from tagpulse.plans.reports import run_trend_reports
 from tagpulse.session import build_session
 from tagpulse.sources import dump
 from tagpulse.sources.tables import answers_from_posts, questions_from_posts, read_table
+from tagpulse.streaming.ingest import read_line_stream, start_dump_ingest
+from tagpulse.streaming.stats import current_tag_month_stats, start_tag_month_stats
 
 
 def _parser():
     parser = argparse.ArgumentParser(prog="tagpulse", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest", "reports", "export"):
+    for name in ("ingest", "reports", "export", "stream"):
         p = sub.add_parser(name)
         p.add_argument("--dump")
         p.add_argument("--dump-format", default="text")
@@ -42,9 +48,26 @@ def _parser():
         p.add_argument("--top", type=int, default=trends.DEFAULT_TOP_N)
         p.add_argument("--overwrite", action="store_true")
         p.add_argument("--master")
+        p.add_argument("--source")
+        p.add_argument("--checkpoint")
+        p.add_argument("--once", action="store_true")
+        p.add_argument("--trigger", default="1 minute")
     return parser
 
 
+def _stream(spark, args):
+    source_format = args.dump_format
+    out, checkpoint = args.out.rstrip("/"), args.checkpoint.rstrip("/")
+    queries = [
+        start_dump_ingest(read_line_stream(spark, args.source, source_format), f"{out}/tables",
+                          f"{checkpoint}/ingest", available_now=args.once, processing_time=args.trigger),
+        start_tag_month_stats(read_line_stream(spark, args.source, source_format), f"{out}/stats",
+                              f"{checkpoint}/stats", available_now=args.once, processing_time=args.trigger),
+    ]
+    for query in queries:
+        query.awaitTermination()
+
+
 def main(argv=None):
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO)
@@ -67,6 +90,9 @@ def main(argv=None):
         result = run_trend_reports(spark, questions_from_posts(read_table(spark, args.tables, "question_posts")),
                                    answers_from_posts(read_table(spark, args.tables, "answer_posts")),
                                    args.out, args.top, args.overwrite)
+    elif args.command == "stream":
+        _stream(spark, args)
+        result = current_tag_month_stats(spark, f"{args.out.rstrip('/')}/stats").orderBy(S.TAG, S.MONTH)
     else:
         questions = questions_from_posts(read_table(spark, args.tables, "question_posts"))
         board = trends.tag_stats(activity.tag_month_stats(questions))
