@@ -47,6 +47,8 @@ def _parser():
         p.add_argument("--out", required=True)
         p.add_argument("--top", type=int, default=trends.DEFAULT_TOP_N)
         p.add_argument("--overwrite", action="store_true")
+        p.add_argument("--multi-file", action="store_true",
+                       help="write each report as ordered part files instead of one file")
         p.add_argument("--master")
         p.add_argument("--source")
         p.add_argument("--checkpoint")
@@ -82,14 +84,15 @@ def main(argv=None):
         classified = dump.classify_lines(lines)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         result = run_trend_reports(spark, dump.questions_of(classified), dump.answers_of(classified),
-                                   args.out, args.top, args.overwrite)
+                                   args.out, args.top, args.overwrite, single_file=not args.multi_file)
     elif args.command == "reports" and args.ingested:
         questions, answers, _ = read_ingested(spark, args.ingested)
-        result = run_trend_reports(spark, questions, answers, args.out, args.top, args.overwrite)
+        result = run_trend_reports(spark, questions, answers, args.out, args.top, args.overwrite,
+                                   single_file=not args.multi_file)
     elif args.command == "reports":
         result = run_trend_reports(spark, questions_from_posts(read_table(spark, args.tables, "question_posts")),
                                    answers_from_posts(read_table(spark, args.tables, "answer_posts")),
-                                   args.out, args.top, args.overwrite)
+                                   args.out, args.top, args.overwrite, single_file=not args.multi_file)
     elif args.command == "stream":
         _stream(spark, args)
         result = current_tag_month_stats(spark, f"{args.out.rstrip('/')}/stats").orderBy(S.TAG, S.MONTH)

@@ -46,6 +46,22 @@ def write_single_csv(frame: DataFrame, path: str, order: list[str | Column],
      .csv(path))
 
 
+def write_ordered_csv(frame: DataFrame, path: str, order: list[str | Column],
+                      overwrite: bool = False) -> None:
+    """Write ``frame`` as headed CSV part files whose concatenation is in ``order``.
+
+    For reports too large for one writer: a global sort range-partitions the
+    rows, each part file is written by its own task, and part names follow the
+    ranges. Read the folder with :func:`read_csv` as usual.
+    """
+    keep = [c for c in frame.columns if not c.startswith("_")]
+    ordered = frame.orderBy(*order) if order else frame
+    (ordered.select(*keep)
+     .write.mode("overwrite" if overwrite else "errorifexists")
+     .options(**CSV_OPTIONS)
+     .csv(path))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_single_csv` back with ``schema``."""
     # Null is written as an unquoted empty field and the empty string as "";

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schema as S
 from tagpulse.operators import activity, community, latency, trends
-from tagpulse.plans.export import CSV_OPTIONS, path_exists, write_single_csv
+from tagpulse.plans.export import CSV_OPTIONS, path_exists, write_ordered_csv, write_single_csv
 
 log = logging.getLogger(__name__)
 
@@ -127,13 +127,14 @@ def written_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFrame, out_dir: str,
                       top_n: int = trends.DEFAULT_TOP_N, overwrite: bool = False,
-                      writers: int = 4) -> DataFrame:
+                      writers: int = 4, single_file: bool = True) -> DataFrame:
     """Write the fifteen report folders under ``out_dir``; return ``report, rows``.
 
     Existing report folders are refused (before anything is written) unless
     ``overwrite`` is set; with it every folder is rewritten whole, so a rerun
     after a stop leaves complete reports. The distinct tag count is logged.
-    ``writers`` report writes run at a time.
+    ``writers`` report writes run at a time. With ``single_file`` off, each
+    report is written as ordered part files by many tasks instead of one file.
     """
     out_dir = out_dir.rstrip("/")
     if not overwrite:
@@ -148,8 +149,9 @@ def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFr
         log.info("distinct tags: %d", tags)
         # The writes are independent jobs; submitting them together lets Spark
         # overlap their stages instead of idling while one single-file writer runs.
+        write = write_single_csv if single_file else write_ordered_csv
         with ThreadPoolExecutor(max_workers=writers) as pool:
-            futures = [pool.submit(write_single_csv, reports[name][0], f"{out_dir}/{name}",
+            futures = [pool.submit(write, reports[name][0], f"{out_dir}/{name}",
                                    reports[name][1], overwrite)
                        for name in REPORT_NAMES]
             for future in futures:

@@ -109,3 +109,18 @@ def test_every_report_file_round_trips(spark, data_root, scratch):
     finally:
         for frame in persisted:
             frame.unpersist()
+
+
+def test_multi_file_reports_read_back_in_order(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    questions = questions_from_posts(read_table(spark, folder, "question_posts"))
+    answers = answers_from_posts(read_table(spark, folder, "answer_posts"))
+    out = os.path.join(scratch, "reports")
+    counts = {r.report: r.rows for r in
+              run_trend_reports(spark, questions, answers, out, top_n=5, single_file=False).collect()}
+    board = catalog.tag_stats(spark, folder)
+    assert counts["allStatsByTag"] == board.count()
+    parts = sorted(glob.glob(os.path.join(out, "allStatsByTag", "part-*.csv")))
+    assert len(parts) > 1
+    got = [tuple(r) for part in parts for r in read_csv(spark, part, board.schema).collect()]
+    assert got == [tuple(r) for r in board.collect()]
