@@ -111,7 +111,7 @@ def build_reports(questions: DataFrame, answers: DataFrame, top_n: int = trends.
 
 
 def written_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``report, rows`` for the report folders under ``out_dir``, counted from the files."""
+    """``report, rows`` for existing report folders under ``out_dir``, counted from the files."""
     counts = [
         spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
         .csv(f"{out_dir}/{name}")
@@ -130,6 +130,8 @@ def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFr
                       writers: int = 4, single_file: bool = True) -> DataFrame:
     """Write the fifteen report folders under ``out_dir``; return ``report, rows``.
 
+    Row counts are observed while each report is written (no second pass).
+
     Existing report folders are refused (before anything is written) unless
     ``overwrite`` is set; with it every folder is rewritten whole, so a rerun
     after a stop leaves complete reports. The distinct tag count is logged.
@@ -154,9 +156,8 @@ def run_trend_reports(spark: SparkSession, questions: DataFrame, answers: DataFr
             futures = [pool.submit(write, reports[name][0], f"{out_dir}/{name}",
                                    reports[name][1], overwrite)
                        for name in REPORT_NAMES]
-            for future in futures:
-                future.result()
+            rows = [future.result() for future in futures]
     finally:
         for frame in persisted:
             frame.unpersist()
-    return written_row_counts(spark, out_dir)
+    return spark.createDataFrame(list(zip(REPORT_NAMES, rows)), "report string, rows bigint")
