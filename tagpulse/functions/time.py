@@ -13,8 +13,13 @@ from pyspark.sql import types as T
 def epoch_millis(ts: Column, dtype: T.DataType) -> Column:
     """Milliseconds since 1970-01-01 UTC for a timestamp column of type ``dtype``."""
     if isinstance(dtype, T.TimestampNTZType):
-        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-        return F.timestamp_diff("MILLISECOND", epoch, ts)
+        # Days since the epoch plus the wall-clock time of day, field by field:
+        # no step converts through a zone, so DST gaps of the session zone
+        # cannot shift the result.
+        return (F.unix_date(ts.cast("date")).cast("bigint") * F.lit(86_400_000)
+                + F.hour(ts).cast("bigint") * F.lit(3_600_000)
+                + F.minute(ts).cast("bigint") * F.lit(60_000)
+                + F.floor(F.date_part(F.lit("SECOND"), ts) * F.lit(1000)).cast("bigint"))
     if isinstance(dtype, T.TimestampType):
         return F.unix_millis(ts)
     raise TypeError(f"not a timestamp type: {dtype}")
