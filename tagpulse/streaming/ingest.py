@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import schema as S
+from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
 
 TABLE_SCHEMAS = {
@@ -76,6 +77,8 @@ def read_ingested_table(spark: SparkSession, tables_dir: str, name: str) -> Data
         schema = schema + ", batch_id bigint"
     else:
         schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return (spark.read.schema(schema)
-            .parquet(f"{tables_dir.rstrip('/')}/{name}")
-            .drop("batch_id"))
+    path = f"{tables_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, path):
+        # No batch has written this table yet.
+        return spark.createDataFrame([], schema).drop("batch_id")
+    return spark.read.schema(schema).parquet(path).drop("batch_id")

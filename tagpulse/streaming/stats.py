@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import schema as S
 from tagpulse.operators.activity import tag_month_stats
+from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
 from tagpulse.streaming.ingest import write_batch_partition
 
@@ -41,7 +42,11 @@ def start_tag_month_stats(lines: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def current_tag_month_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current statistics: for each (tag, month), its row from the latest batch."""
-    changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(table_dir)
+    if path_exists(spark, table_dir):
+        changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(table_dir)
+    else:
+        # No batch has written the table yet.
+        changes = spark.createDataFrame([], CHANGELOG_SCHEMA)
     latest = changes.groupBy(S.TAG, S.MONTH).agg(
         F.max_by(F.struct(*S.MEASURES), F.col("batch_id")).alias("_row"))
     return latest.select(S.TAG, S.MONTH, *[F.col(f"_row.{m}").alias(m) for m in S.MEASURES])

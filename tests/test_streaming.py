@@ -41,3 +41,9 @@ def test_stream_ingest_and_stats_with_restart(spark, data_root, scratch):
     assert _sorted(read_ingested_table(spark, tables, "answers")) == _sorted(dump.ingest_answers(lines))
     assert _sorted(read_ingested_table(spark, tables, "rejects")) == _sorted(dump.rejected_rows(lines))
     assert _sorted(current_tag_month_stats(spark, stats)) == _sorted(tag_month_stats(dump.ingest_questions(lines)))
+
+
+def test_tables_read_empty_before_the_first_batch(spark, scratch):
+    assert read_ingested_table(spark, os.path.join(scratch, "none"), "questions").count() == 0
+    assert read_ingested_table(spark, os.path.join(scratch, "none"), "rejects").columns == ["value", "reason"]
+    assert current_tag_month_stats(spark, os.path.join(scratch, "none")).count() == 0
