@@ -1,12 +1,10 @@
 """Session helpers: a tuned SparkSession for the command line, and the shared folder.
 
 Jobs that cut lineage or write intermediate tables use the folder the cluster
-names in ``spark.checkpoint.dir``. Only a local session (tests, a laptop) may
-fall back to a fresh temporary folder; on a cluster that would be a
-machine-local path other executors cannot see, so it is refused.
+names in ``spark.checkpoint.dir``. Where none is named they use a folder under the
+session's warehouse, which every executor has to reach anyway.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,18 +23,11 @@ def build_session(app_name: str = "tagpulse", master: str | None = None) -> Spar
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set up locally only when unset."""
+    """The shared folder for intermediate data; also makes it the checkpoint folder."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return (sc.getCheckpointDir() or configured).rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagpulse-checkpoints-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir")
+                            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate")
     return sc.getCheckpointDir().rstrip("/")
 
 
