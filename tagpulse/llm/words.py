@@ -2,9 +2,11 @@
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. ``split_words`` cuts words inside Spark;
-``hash_words`` cuts and hashes those of a whole batch of texts with numpy.
+``find_words`` cuts and hashes those of a whole batch of texts with numpy.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -50,17 +52,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def hash_words(texts) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts`` in order, and each text's number of words.
+class Words(NamedTuple):
+    """All words of some texts in order. ``text`` joins the texts' bytes, a line feed after each."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+    text_starts: np.ndarray
+
 
-    A-Z count as a-z; a missing text has no words. Bytes are taken in slices that
-    end between words, so memory beyond the text itself stays small however long a
-    text is.
+def find_words(texts) -> Words:
+    """Places and 64-bit hashes of all words, and each text's number of words.
+
+    For the hashes A-Z count as a-z; a missing text has no words. Bytes are taken in
+    slices that end between words, so memory beyond the text itself stays small however
+    long a text is.
     """
     encoded = [t.encode() if isinstance(t, str) else b"" for t in texts]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
     joined = np.frombuffer(b"\n".join([*encoded, b""]), np.uint8)
-    hashes, firsts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    text_starts = np.concatenate(([0], np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)))
+    found, at = [np.empty((3, 0), np.int64)], 0
     while at < len(joined):
         end = min(at + _SLICE_BYTES, len(joined))
         while end < len(joined) and not (gaps := _IS_GAP[joined[end - 1:end - 1 + _SLICE_BYTES]]).any():
@@ -75,11 +88,17 @@ def hash_words(texts) -> tuple[np.ndarray, np.ndarray]:
             begins = np.cumsum(lengths) - lengths
             place = np.arange(len(letters)) - np.repeat(begins, lengths)
             letters *= _POWERS[place % _LONGEST_POWER]
-            hashes.append(mix(np.add.reduceat(letters, begins) + lengths.astype(np.uint64)))
-            firsts.append(starts + at)
+            hashes = mix(np.add.reduceat(letters, begins) + lengths.astype(np.uint64))
+            found.append(np.stack((starts + at, starts + lengths + at, hashes.view(np.int64))))
         at = end
-    counts = np.diff(np.searchsorted(np.concatenate(firsts), np.concatenate(([0], np.cumsum(sizes)))))
-    return np.concatenate(hashes), counts
+    starts, ends, hashes = np.concatenate(found, axis=1)
+    return Words(joined, starts, ends, hashes.view(np.uint64), np.diff(np.searchsorted(starts, text_starts)), text_starts)
+
+
+def hash_words(texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of ``texts`` in order, and each text's number of words."""
+    words = find_words(texts)
+    return words.hashes, words.counts
 
 
 def text_slices(texts, most_bytes: int = 4 << 20):
