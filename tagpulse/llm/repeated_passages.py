@@ -72,29 +72,36 @@ def _without(text: bytes, cuts: np.ndarray, removed: np.ndarray) -> str:
     return b"".join(text[cuts[a]:cuts[b]] for a, b in edges.reshape(-1, 2)).decode()
 
 
-def _rewrite(batches):
-    for batch in batches:
-        for start, end in text_slices(batch["text"].to_numpy()):
-            part = batch.iloc[start:end]
-            texts, n_sentences, n_removed = [], [], []
-            for text, elsewhere in zip(part["text"], part["elsewhere"]):
-                words = find_words([text])
-                begins, hashes, first, last = sentence_runs(words)
-                again = np.ones(len(hashes), bool)
-                again[np.unique(hashes, return_index=True)[1]] = False
-                if elsewhere is not None:
-                    again |= np.isin(hashes.view(np.int64), elsewhere)
-                depth = np.zeros(len(begins) + 1, np.int64)
-                np.add.at(depth, first[again], 1)
-                np.add.at(depth, last[again] + 1, -1)
-                removed = np.cumsum(depth)[:-1] > 0
-                if removed.any():
-                    cuts = np.concatenate(([0], words.starts[begins[1:]], [words.text_starts[1] - 1]))
-                    text = _without(words.text.tobytes(), cuts, removed)
-                texts.append(text)
-                n_sentences.append(len(begins))
-                n_removed.append(int(removed.sum()))
-            yield pd.DataFrame({"doc_id": part["doc_id"].array, "text": texts, "n_sentences": n_sentences, "n_removed": n_removed})
+def _cleaned(text: str, elsewhere) -> tuple[str, int, int]:
+    """The text without its repeated sentences, its number of sentences and of those removed."""
+    words = find_words([text])
+    begins, hashes, first, last = sentence_runs(words)
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    if elsewhere is not None:
+        again |= np.isin(hashes.view(np.int64), elsewhere)
+    depth = np.zeros(len(begins) + 1, np.int64)
+    np.add.at(depth, first[again], 1)
+    np.add.at(depth, last[again] + 1, -1)
+    removed = np.cumsum(depth)[:-1] > 0
+    if removed.any():
+        cuts = np.concatenate(([0], words.starts[begins[1:]], [words.text_starts[1] - 1]))
+        text = _without(words.text.tobytes(), cuts, removed)
+    return text, len(begins), int(removed.sum())
+
+
+@F.pandas_udf("text string, n_sentences long, n_removed long")
+def clean_text(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:
+    """Texts without repeated passages, from them and the runs that earlier documents hold."""
+    return pd.DataFrame([_cleaned(*pair) for pair in zip(texts, elsewhere)], columns=["text", "n_sentences", "n_removed"])
+
+
+def runs_held_earlier(docs: DataFrame) -> DataFrame:
+    """(doc_id, elsewhere): the runs of each document that one with a smaller id holds too."""
+    texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    runs = texts.mapInPandas(_list_runs, "run long, doc_id long")
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest")).filter("keeper < latest").select("run", "keeper")
+    return runs.join(shared, "run").filter("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -103,11 +110,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text stays null. Rows with the same id count as one document and are not
     compared with each other; a row without an id only loses what it repeats itself.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.filter("doc_id is not null").mapInPandas(_list_runs, "run long, doc_id long")
-    shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest")).filter("keeper < latest").select("run", "keeper")
-    elsewhere = runs.join(shared, "run").filter("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere"))
-    return texts.join(elsewhere, "doc_id", "left").mapInPandas(_rewrite, "doc_id long, text string, n_sentences long, n_removed long")
+    cleaned = docs.select("doc_id", "text").join(runs_held_earlier(docs), "doc_id", "left").select("doc_id", clean_text("text", "elsewhere").alias("cleaned"))
+    return cleaned.select("doc_id", "cleaned.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
