@@ -14,7 +14,7 @@ of these are cut too, and equal stretches at equal places.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tagpulse.llm.words import Words, find_words, mix, read_table, text_slices
 
@@ -90,7 +90,7 @@ def _cleaned(text: str, elsewhere) -> tuple[str, int, int]:
     return text, len(begins), int(removed.sum())
 
 
-@F.pandas_udf("text string, n_sentences long, n_removed long")
+@F.pandas_udf(T.StructType().add("text", "string").add("n_sentences", "long").add("n_removed", "long"))
 def clean_text(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:
     """Texts without repeated passages, from them and the runs that earlier documents hold."""
     return pd.DataFrame([_cleaned(*pair) for pair in zip(texts, elsewhere)], columns=["text", "n_sentences", "n_removed"])

@@ -26,7 +26,7 @@ RATE, RATE_OFFSET, L1, L2 = 0.3, 1.0, 3.0, 0.1
 HELD_OUT_PARTS = 5
 TOXIC_FROM = 0.5
 #: How many times an example counts; toxic texts are few.
-EXAMPLE_WEIGHT = (1, 3)
+EXAMPLE_WEIGHT = (1, 2)
 
 
 def text_features(texts) -> tuple[np.ndarray, np.ndarray]:
