@@ -18,7 +18,8 @@ costs about n comparisons instead of n * n:
    the links are merged into groups;
 2. every class that is still outside its bucket's largest group is compared with all
    classes of the bucket outside its own group. Pairs inside a group need no test, as
-   they are connected already, so no group differs from that of an all-pairs test.
+   they are connected already, so no group differs from that of an all-pairs test. These
+   comparisons run block against block inside the tasks, and only links leave them.
 
 With 50 bands of 6 positions a pair of similarity 0.8 shares no band with probability
 3e-7.
@@ -34,6 +35,8 @@ from tagpulse.llm.words import hash_words, mix, read_table, save_step, text_slic
 
 BANDS, ROWS = 50, 6
 POSITIONS = 307  # the first prime from BANDS * ROWS on
+BLOCK = 128
+COLUMNS = 4096
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -145,6 +148,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(100 * shared >= percent * of_both).select("a", "b")
 
 
+def _shared_counts(these: list[np.ndarray], those: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``these`` shares with each of ``those``."""
+    elements = np.unique(np.concatenate(these))
+    place = [np.searchsorted(elements, s) for s in these]
+    other = [np.searchsorted(elements, t[np.isin(t, elements)]) for t in those]
+    counts = np.zeros((len(these), len(those)), np.float32)
+    for start in range(0, len(elements), COLUMNS):
+        inside = lambda places: [p[(p >= start) & (p < start + COLUMNS)] - start for p in places]
+        sides = []
+        for places in map(inside, (place, other)):
+            marks = np.zeros((len(places), COLUMNS), np.float32)
+            marks[np.repeat(np.arange(len(places)), [len(p) for p in places]), np.concatenate(places)] = 1
+            sides.append(marks)
+        counts += sides[0] @ sides[1].T
+    return counts
+
+
+def _compare_blocks(similarity: float):
+    percent = round(similarity * 100)
+
+    def run(batches):
+        for batch in batches:
+            for outside, members in zip(batch["outside"], batch["members"]):
+                these, those = ([np.asarray(x["shingles"]) for x in side] for side in (outside, members))
+                shared = _shared_counts(these, those)
+                sizes = np.array([len(s) for s in these])[:, None] + np.array([len(s) for s in those])
+                roots = [np.array([x["root"] for x in side]) for side in (outside, members)]
+                i, j = np.nonzero((100 * shared >= percent * (sizes - shared)) & (roots[0][:, None] != roots[1]))
+                yield pd.DataFrame({"a": [outside[k]["rep"] for k in i], "b": [members[k]["rep"] for k in j]}, dtype="int64")
+    return run
+
+
+def _links_across(split: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links of the classes outside their bucket's largest group, from (bucket, rep, root, largest, n)."""
+    block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK))
+    full = split.join(sets.select("rep", "shingles"), "rep").withColumn("block", block)
+    in_blocks = lambda rows, name: rows.groupBy("bucket", "block").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name)).drop("block")
+    pairs = in_blocks(full.filter("root != largest"), "outside").join(in_blocks(full, "members"), "bucket")
+    return pairs.select("outside", "members").mapInPandas(_compare_blocks(similarity), "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per document: n_shingles, component_id and kept.
 
@@ -174,13 +218,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
 
     grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", F.coalesce("root", "rep").alias("root"))
     sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-    split = save_step(grouped.join(largest, "bucket"))
-    outside = split.filter("root != largest").select("bucket", F.col("rep").alias("other"), F.col("root").alias("other_root"))
-    remaining = (split.join(outside, "bucket").filter("root != other_root")
-                 .select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b")).distinct()
-                 .join(to_leader, ["a", "b"], "left_anti"))
-    more = save_step(_verified(remaining, sets, similarity))
+    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups")).filter("groups > 1 and n > 2")
+    more = save_step(_links_across(save_step(grouped.join(largest.drop("groups"), "bucket")), sets, similarity))
     if not more.isEmpty():
         groups = connected_groups(links.union(more))
 
