@@ -1,6 +1,6 @@
 """Command line: run the ingest job, the report job or the leaderboard export.
 
-    python -m tagpulse ingest  --dump posts.xml --out tables/ [--overwrite]
+    python -m tagpulse ingest  --dump posts.xml --out tables/
     python -m tagpulse reports --dump posts.xml --out reports/ [--top 100] [--overwrite]
     python -m tagpulse reports --tables warehouse/ --out reports/
     python -m tagpulse reports --ingested tables/ --out reports/
@@ -66,8 +66,13 @@ def _stream(spark, args):
         start_tag_month_stats(read_line_stream(spark, args.source, source_format), f"{out}/stats",
                               f"{checkpoint}/stats", available_now=args.once, processing_time=args.trigger),
     ]
-    for query in queries:
-        query.awaitTermination()
+    while any(query.isActive for query in queries):
+        spark.streams.awaitAnyTermination()
+        if failed := next(filter(None, (query.exception() for query in queries)), None):
+            for query in queries:
+                query.stop()
+            raise failed
+        spark.streams.resetTerminated()
 
 
 def main(argv=None):
@@ -75,11 +80,9 @@ def main(argv=None):
     logging.basicConfig(level=logging.INFO)
     spark = build_session(master=args.master)
     if args.dump:
-        # An unsplittable dump (one compressed file) is spread over the cores before parsing.
-        lines = dump.spread_lines(dump.read_dump_lines(spark, args.dump, args.dump_format),
-                                  spark.sparkContext.defaultParallelism)
+        lines = dump.read_dump_lines(spark, args.dump, args.dump_format)
     if args.command == "ingest":
-        result = ingest_dump(spark, lines, args.out, args.overwrite)
+        result = ingest_dump(spark, lines, args.out)
     elif args.command == "reports" and args.dump:
         classified = dump.classify_lines(lines)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)

@@ -85,15 +85,18 @@ def repeated_post_rows(question_posts: DataFrame, answer_posts: DataFrame) -> Da
 def upsert_questions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """One current row per ``qid`` after merging ``incoming`` rows into ``current``.
 
-    Sites re-deliver a question when it changes, and counts only grow, so the
-    current version is the one with the most views, then the most answers; the
-    remaining columns break any tie so the choice is deterministic. ``max`` over
+    Sites re-deliver a question when it changes, so an incoming row replaces the
+    stored one. Among rows that come in together, the one with the most views,
+    then the most answers is current, as counts mostly grow; the remaining columns
+    break any tie so the choice is deterministic. ``max`` over
     a struct is an ordinary partial aggregate, so a question delivered very many
     times does not gather its copies in one task.
     """
-    rows = incoming if current is None else current.unionByName(incoming)
-    others = [c for c in rows.columns if c not in ("qid", "view_count", "answer_count")]
-    version = F.struct(F.col("view_count"), F.col("answer_count"), *[F.col(c) for c in others])
+    columns = incoming.columns
+    rows = incoming.withColumn("_arrived", F.lit(1))
+    if current is not None:
+        rows = rows.unionByName(current.withColumn("_arrived", F.lit(0)))
+    others = [c for c in columns if c not in ("qid", "view_count", "answer_count")]
+    version = F.struct("_arrived", "view_count", "answer_count", *others)
     latest = rows.groupBy("qid").agg(F.max(version).alias("_v"))
-    return latest.select("qid", *[F.col(f"_v.{c}").alias(c) for c in rows.columns if c != "qid"]) \
-        .select(*rows.columns)
+    return latest.select(*["qid" if c == "qid" else F.col(f"_v.{c}").alias(c) for c in columns])

@@ -33,7 +33,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _observed(frame: DataFrame) -> tuple[DataFrame, Observation]:
-    # Counts rows while the write runs, so no second pass is needed.
+    # Counts rows while the write runs, so no second pass is needed. It must stand above
+    # the last shuffle: a sort's sampling pass runs what is below it once more.
     observation = Observation(f"rows-{uuid.uuid4().hex}")
     return frame.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
@@ -57,10 +58,10 @@ def write_single_csv(frame: DataFrame, path: str, order: list[str | Column],
     Returns the number of data rows written.
     """
     keep = [c for c in frame.columns if not c.startswith("_")]
-    frame, observation = _observed(frame)
     single = frame.repartition(1)
     if order:
         single = single.sortWithinPartitions(*order)
+    single, observation = _observed(single)
     (single.select(*keep)
      .write.mode("overwrite" if overwrite else "errorifexists")
      .options(**CSV_OPTIONS)
@@ -78,8 +79,7 @@ def write_ordered_csv(frame: DataFrame, path: str, order: list[str | Column],
     of data rows written.
     """
     keep = [c for c in frame.columns if not c.startswith("_")]
-    frame, observation = _observed(frame)
-    ordered = frame.orderBy(*order) if order else frame
+    ordered, observation = _observed(frame.orderBy(*order) if order else frame)
     (ordered.select(*keep)
      .write.mode("overwrite" if overwrite else "errorifexists")
      .options(**CSV_OPTIONS)

@@ -2,61 +2,55 @@
 
 Later report runs read the parquet tables instead of re-parsing XML. The dump
 is classified in one pass and that classification (without post bodies) is
-persisted, so the three writes share one parse. Each table is written with
-overwrite, so a rerun over the same input (also after a stop part way through)
-leaves exactly one copy of every row.
+persisted, so the three writes share one parse. Every run writes a load of its
+own under the output folder, and readers take the newest load that is complete.
+A run that stopped part way is thus never seen, and a rerun over the same input
+replaces what readers get, whole, without touching any older file.
 """
 
+import time
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
 
 TABLES = ["questions", "answers", "rejects"]
+#: Written last; a load that has it is complete.
+COUNTS = "counts"
 
 
-def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
-    """Write ``questions``, ``answers`` and ``rejects`` parquet tables under ``out_dir``.
+def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write a load of ``questions``, ``answers`` and ``rejects`` tables under ``out_dir``.
 
-    Existing tables are refused (before anything is written) unless
-    ``overwrite`` is set; with it each table is replaced whole, so a rerun
-    after a stop leaves exactly one copy of every row. Returns ``name, rows``
-    counted from the written tables.
+    Returns ``name, rows`` of the tables written.
     """
-    out_dir = out_dir.rstrip("/")
-    if not overwrite:
-        existing = [n for n in TABLES if path_exists(spark, f"{out_dir}/{n}")]
-        if existing:
-            raise FileExistsError(f"tables already exist: {existing}")
+    load = f"{out_dir.rstrip('/')}/load-{time.time_ns():020d}-{uuid.uuid4().hex}"
     classified = dump.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = {
-            "questions": dump.questions_of(classified),
-            "answers": dump.answers_of(classified),
-            "rejects": dump.rejects_of(classified),
-        }
-        for name in TABLES:
-            frames[name].write.mode("overwrite" if overwrite else "errorifexists") \
-                .parquet(f"{out_dir}/{name}")
+        for name, rows in zip(TABLES, (dump.questions_of, dump.answers_of, dump.rejects_of)):
+            rows(classified).write.parquet(f"{load}/{name}")
     finally:
         classified.unpersist()
-    return written_counts(spark, out_dir)
+    counts = [(name, spark.read.parquet(f"{load}/{name}").count()) for name in TABLES]
+    spark.createDataFrame(counts, "name string, rows bigint").write.parquet(f"{load}/{COUNTS}")
+    return spark.read.parquet(f"{load}/{COUNTS}")
 
 
-def written_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``name, rows`` of the tables under ``out_dir``."""
-    result = None
-    for name in TABLES:
-        frame = (spark.read.parquet(f"{out_dir}/{name}")
-                 .agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit(name).alias("name"), "rows"))
-        result = frame if result is None else result.unionByName(frame)
-    return result
+def newest_load(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the newest complete load under ``out_dir``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    loads = sorted(str(f.getPath()) for f in files.listStatus(root) if f.getPath().getName().startswith("load-"))
+    complete = next((path for path in reversed(loads) if path_exists(spark, f"{path}/{COUNTS}/_SUCCESS")), None)
+    if complete is None:
+        raise FileNotFoundError(f"no complete load under {out_dir}")
+    return complete
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The (questions, answers, rejects) tables written by :func:`ingest_dump`."""
-    out_dir = out_dir.rstrip("/")
-    return tuple(spark.read.parquet(f"{out_dir}/{name}") for name in TABLES)
+    """The newest (questions, answers, rejects) tables written by :func:`ingest_dump`."""
+    load = newest_load(spark, out_dir)
+    return tuple(spark.read.parquet(f"{load}/{name}") for name in TABLES)

@@ -71,19 +71,6 @@ def read_dump_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFr
     return spark.read.schema(f"{S.LINE} string").format(fmt).load(path).select(S.LINE)
 
 
-def spread_lines(lines: DataFrame, min_partitions: int) -> DataFrame:
-    """Spread lines over at least ``min_partitions`` tasks before parsing.
-
-    A dump stored as one unsplittable file (one parquet row group, one
-    compressed text file) would otherwise be parsed by a single task. Inputs
-    that already have enough splits are returned unchanged, so large dumps are
-    never reshuffled.
-    """
-    if lines.rdd.getNumPartitions() >= min_partitions:
-        return lines
-    return lines.repartition(min_partitions)
-
-
 def post_row_lines(lines: DataFrame) -> DataFrame:
     """Lines that hold a post row, unchanged (broken rows included)."""
     return lines.filter(F.col(S.LINE).rlike(ROW_LINE))

@@ -63,11 +63,11 @@ def test_report_job_from_dump_matches_tables_it_ingests(spark, data_root, scratc
     questions, answers, rejects = read_ingested(spark, os.path.join(scratch, "tables"))
     assert counts == {"questions": questions.count(), "answers": answers.count(), "rejects": rejects.count()}
     assert sorted(map(tuple, questions.collect())) == sorted(map(tuple, dump.ingest_questions(lines).collect()))
-    # Existing tables are refused; a rerun with overwrite leaves one copy of every row.
-    with pytest.raises(FileExistsError):
-        ingest_dump(spark, lines, os.path.join(scratch, "tables"))
-    again = {r.name: r.rows for r in
-             ingest_dump(spark, lines, os.path.join(scratch, "tables"), overwrite=True).collect()}
+    # A load that stopped part way is never read, and a rerun leaves one copy of every row.
+    stopped = os.path.join(scratch, "tables", "load-99999999999999999999-stopped")
+    questions.limit(3).write.parquet(os.path.join(stopped, "questions"))
+    assert read_ingested(spark, os.path.join(scratch, "tables"))[0].count() == counts["questions"]
+    again = {r.name: r.rows for r in ingest_dump(spark, lines, os.path.join(scratch, "tables")).collect()}
     assert again == counts
     questions, answers, _ = read_ingested(spark, os.path.join(scratch, "tables"))
     out = os.path.join(scratch, "reports")

@@ -18,6 +18,14 @@ def test_upsert_keeps_the_latest_delivery(spark):
     assert sorted(tuple(r) for r in upsert_questions(upsert_questions(first, again), again).collect()) == got
 
 
+def test_upsert_takes_an_edit_with_unchanged_counts(spark):
+    t = datetime.datetime(2021, 6, 1)
+    cols = "qid bigint, tags string, creation_date timestamp_ntz, view_count bigint, answer_count bigint"
+    stored = spark.createDataFrame([(1, "<zebra>", t, 10, 2)], cols)
+    edited = spark.createDataFrame([(1, "<ant>", t, 10, 2)], cols)
+    assert [r.tags for r in upsert_questions(stored, edited).collect()] == ["<ant>"]
+
+
 def test_upsert_of_loaded_questions_has_one_row_per_qid(spark, data_root):
     posts = read_table(spark, os.path.join(data_root, "odd"), "question_posts")
     merged = upsert_questions(None, posts)
