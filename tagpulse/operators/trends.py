@@ -2,8 +2,8 @@
 
 Global quantities (the month range, grand totals) enter plans as scalar
 subqueries, so nothing is collected to the driver while a plan is built and no
-cross join is needed. Small per-month totals are joined back with an equi-join
-that adaptive execution turns into a broadcast once their real size is known.
+cross join is needed. A tag's months travel in one map, whose size the calendar
+bounds, so a series is filled without a join.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,23 +47,31 @@ def month_calendar(frame: DataFrame) -> DataFrame:
     return days.select(_month_text(F.col("_day")).alias(S.MONTH))
 
 
+def _months_by_tag(stats: DataFrame) -> DataFrame:
+    """One row per tag: its measures by month (a map) and its questions over all months."""
+    month = F.struct(F.col(S.MONTH), F.struct(*S.MEASURES))
+    return stats.groupBy(S.TAG).agg(F.map_from_entries(F.collect_list(month)).alias("_by_month"),
+                                    F.sum(S.QUESTION_COUNT).alias(S.QUESTION_COUNT))
+
+
+def _every_month(by_tag: DataFrame, bounds: Column) -> DataFrame:
+    """Expand :func:`_months_by_tag` rows to one row per tag and month of the range."""
+    idle = F.struct(*[F.lit(0).cast("bigint").alias(m) for m in S.MEASURES])
+    months = F.transform("_days", lambda day: F.struct(
+        _month_text(day).alias(S.MONTH),
+        F.coalesce(F.try_element_at("_by_month", _month_text(day)), idle).alias("_measures")))
+    ranged = by_tag.select(S.TAG, "_by_month", _months_between(bounds).alias("_days"))
+    return ranged.select(S.TAG, F.inline(months)).select(S.TAG, S.MONTH, "_measures.*")
+
+
 def fill_month_gaps(stats: DataFrame) -> DataFrame:
     """Give every tag a row for every month of the global range, zeros where idle.
 
-    The range runs from the earliest to the latest month over all tags, so a tag
-    also gets zero rows before its first and after its last question. The grid
-    (distinct tags x calendar) is generated per tag with ``explode`` and
-    left-joined to the statistics on (tag, month); the statistics side keeps the
-    hash partitioning of its own aggregation. Filling twice changes nothing.
+    ``stats`` has one row per tag and month. The range runs from the earliest to the
+    latest month over all tags, so a tag also gets zero rows before its first and after
+    its last question. Filling twice changes nothing.
     """
-    months = _months_between(_month_range(stats))
-    grid = (stats.select(S.TAG).distinct()
-            .select(S.TAG, F.explode(months).alias("_day"))
-            .select(S.TAG, _month_text(F.col("_day")).alias(S.MONTH)))
-    joined = grid.join(stats, [S.TAG, S.MONTH], "left")
-    return joined.select(
-        S.TAG, S.MONTH,
-        *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in S.MEASURES])
+    return _every_month(_months_by_tag(stats), _month_range(stats))
 
 
 def month_shares(stats: DataFrame) -> DataFrame:
@@ -72,21 +80,23 @@ def month_shares(stats: DataFrame) -> DataFrame:
     ``questions`` = pct(questionCount, total questionCount of the month);
     the rates are pct of the answered, unanswered and accepted counts over the
     row's own questionCount. Zero rows give null rates, and ``questions`` is
-    null when the whole month is empty.
+    null when the whole month is empty. A month's window holds one row per tag.
     """
-    totals = stats.groupBy(S.MONTH).agg(F.sum(S.QUESTION_COUNT).alias("_month_total"))
-    joined = stats.join(totals, S.MONTH, "inner")
-    return joined.select(
+    month_total = F.sum(S.QUESTION_COUNT).over(Window.partitionBy(S.MONTH))
+    return stats.select(
         S.TAG, S.MONTH,
-        pct(F.col(S.QUESTION_COUNT), F.col("_month_total")).alias("questions"),
+        pct(F.col(S.QUESTION_COUNT), month_total).alias("questions"),
         *[pct(F.col(c), F.col(S.QUESTION_COUNT)).alias(name) for name, c in SHARE_RATES])
 
 
+def tag_totals(stats: DataFrame) -> DataFrame:
+    """Monthly statistics rolled up to tags, in no particular order."""
+    return stats.groupBy(S.TAG).agg(*[F.sum(m).cast("bigint").alias(m) for m in S.MEASURES])
+
+
 def tag_stats(stats: DataFrame) -> DataFrame:
     """Roll monthly statistics up to tags, most asked first (ties by tag, code-point order)."""
-    return (stats.groupBy(S.TAG)
-            .agg(*[F.sum(m).cast("bigint").alias(m) for m in S.MEASURES])
-            .orderBy(F.desc(S.QUESTION_COUNT), S.TAG))
+    return tag_totals(stats).orderBy(*_leaderboard_order())
 
 
 def _leaderboard_order():
@@ -109,12 +119,13 @@ def top_tags(stats_by_tag: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), S.TAG)
 
 
-def top_tag_month_stats(filled: DataFrame, top: DataFrame) -> DataFrame:
-    """Rows of the gap-filled series whose tag is one of ``top``'s tags.
+def top_tag_month_stats(stats: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The gap-filled series of the ``n`` most asked-about tags, over the months of all tags.
 
-    ``top`` holds at most N tags (a parameter), so broadcasting it is bounded.
+    The tags are chosen before their months are filled in.
     """
-    return filled.join(F.broadcast(top.select(S.TAG)), S.TAG, "left_semi")
+    top = _months_by_tag(stats).orderBy(*_leaderboard_order()).limit(n)
+    return _every_month(top, _month_range(stats))
 
 
 def tag_shares_unordered(stats_by_tag: DataFrame) -> DataFrame:
@@ -123,13 +134,12 @@ def tag_shares_unordered(stats_by_tag: DataFrame) -> DataFrame:
     ``_order_count`` is the tag's questionCount, the leaderboard sort key
     (rounded shares can tie where counts do not).
     """
-    total_questions = stats_by_tag.select(F.sum(S.QUESTION_COUNT)).scalar()
-    total_views = stats_by_tag.select(F.sum(S.VIEW_COUNT)).scalar()
+    whole = stats_by_tag.select(F.struct(F.sum(S.QUESTION_COUNT).alias("questions"), F.sum(S.VIEW_COUNT).alias("views"))).scalar()
     return stats_by_tag.select(
         S.TAG,
-        pct(F.col(S.QUESTION_COUNT), total_questions).alias("questions"),
+        pct(F.col(S.QUESTION_COUNT), whole["questions"]).alias("questions"),
         *[pct(F.col(c), F.col(S.QUESTION_COUNT)).alias(name) for name, c in SHARE_RATES],
-        pct(F.col(S.VIEW_COUNT), total_views).alias(S.VIEW_COUNT),
+        pct(F.col(S.VIEW_COUNT), whole["views"]).alias(S.VIEW_COUNT),
         F.col(S.QUESTION_COUNT).alias("_order_count"))
 
 
@@ -146,20 +156,45 @@ def tag_shares(stats_by_tag: DataFrame) -> DataFrame:
 def tag_yearly_growth(filled: DataFrame) -> DataFrame:
     """Questions per tag and calendar year, with the change against the previous year.
 
-    Built on the gap-filled monthly series, so every tag has every year of the
-    site's range and a year without questions counts as 0. ``previousCount``
-    and the changes are null in the first year; ``changePct`` is null when the
-    previous year had no questions. The window per tag holds one row per year.
+    Only months that the series has in both years are compared, so a first or last year
+    that the data covers in part does not pass for a rise or a fall; ``comparedMonths``
+    says how many they are. ``previousCount`` is the previous year's count over them.
+    It and the changes are null where nothing can be compared; ``changePct`` is also
+    null when ``previousCount`` is 0. ``filled`` is the gap-filled series, so the window
+    per tag holds one row per month.
+    """
+    year_before = F.lag(S.QUESTION_COUNT, 12).over(Window.partitionBy(S.TAG).orderBy(S.MONTH))
+    yearly = (filled.select(S.TAG, F.col(S.MONTH).substr(1, 4).alias("year"), S.QUESTION_COUNT, year_before.alias("_before"))
+              .groupBy(S.TAG, "year").agg(
+                  F.sum(S.QUESTION_COUNT).cast("bigint").alias(S.QUESTION_COUNT),
+                  F.count("_before").alias("comparedMonths"),
+                  F.sum("_before").cast("bigint").alias("previousCount"),
+                  F.sum(F.when(F.col("_before").isNotNull(), F.col(S.QUESTION_COUNT)) - F.col("_before")).alias("change")))
+    return yearly.select("*", pct(F.col("change"), F.col("previousCount")).alias("changePct"))
+
+
+def tag_trend_direction(filled: DataFrame) -> DataFrame:
+    """Whether each tag's share of the site's questions grows, shrinks or is stable.
+
+    A least-squares line is laid through the tag's monthly shares (in percent) over the
+    gap-filled series; months without any question are left out. ``slopePerYear`` is in
+    percentage points, ``errorPerYear`` its standard error; a tag grows or shrinks when
+    the slope exceeds two standard errors. With fewer than three months all are null.
     """
-    yearly = (filled.groupBy(S.TAG, F.col(S.MONTH).substr(1, 4).alias("year"))
-              .agg(F.sum(S.QUESTION_COUNT).cast("bigint").alias(S.QUESTION_COUNT)))
-    previous = F.lag(S.QUESTION_COUNT).over(Window.partitionBy(S.TAG).orderBy("year"))
-    with_previous = yearly.withColumn("previousCount", previous)
-    change = F.col(S.QUESTION_COUNT) - F.col("previousCount")
-    return with_previous.select(
-        S.TAG, "year", S.QUESTION_COUNT, "previousCount",
-        change.alias("change"),
-        pct(change, F.col("previousCount")).alias("changePct"))
+    first = _month_range(filled)["lo"]
+    total = F.sum(S.QUESTION_COUNT).over(Window.partitionBy(S.MONTH))
+    months = F.months_between(F.to_date(S.MONTH), F.to_date(first))
+    points = filled.select(S.TAG, months.alias("_x"), (F.lit(100.0) * F.try_divide(S.QUESTION_COUNT, total)).alias("_y")).filter("_y is not null")
+    lines = points.groupBy(S.TAG).agg(
+        F.collect_list(F.struct("_x", "_y")).alias("_points"), F.regr_slope("_y", "_x").alias("_slope"),
+        F.regr_intercept("_y", "_x").alias("_start"), F.regr_sxx("_y", "_x").alias("_spread"))
+    misses = F.aggregate("_points", F.lit(0.0), lambda acc, p: acc + F.pow(p["_y"] - F.col("_start") - F.col("_slope") * p["_x"], F.lit(2)))
+    enough = F.size("_points") >= 3
+    fitted = lines.select(
+        S.TAG, F.when(enough, 12 * F.col("_slope")).alias("slopePerYear"),
+        F.when(enough, 12 * F.sqrt(misses / (F.size("_points") - 2) / F.col("_spread"))).alias("errorPerYear"))
+    slope, error = F.col("slopePerYear"), F.col("errorPerYear")
+    return fitted.withColumn("trend", F.when(slope > 2 * error, "growing").when(slope < -2 * error, "shrinking").when(slope.isNotNull(), "stable"))
 
 
 def tag_lifetimes(stats: DataFrame) -> DataFrame:

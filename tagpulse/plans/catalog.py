@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import schema as S
-from tagpulse.operators import activity, community, latency, quality, trends
+from tagpulse.operators import activity, community, latency, quality, related, trends
 from tagpulse.plans.export import read_csv, write_single_csv
 from tagpulse.plans.ingest_job import ingest_dump
 from tagpulse.plans.reports import run_trend_reports
@@ -21,6 +21,8 @@ from tagpulse.session import scratch_path
 from tagpulse.sources import dump
 from tagpulse.sources.tables import (answers_from_posts, question_tag_rows as _question_tag_rows,
                                      questions_from_posts, read_table)
+from tagpulse.streaming.ingest import read_ingested_table, read_line_stream, start_dump_ingest
+from tagpulse.streaming.stats import current_tag_month_stats, start_tag_month_stats
 
 
 # Inputs ---------------------------------------------------------------------
@@ -142,9 +144,7 @@ def top_tag_stats(spark, data_dir, n: int = trends.DEFAULT_TOP_N):
 
 def top_tag_month_stats(spark, data_dir, n: int = trends.DEFAULT_TOP_N):
     """The gap-filled monthly series of the N most popular tags."""
-    stats = activity.tag_month_stats(_questions(spark, data_dir))
-    return trends.top_tag_month_stats(trends.fill_month_gaps(stats),
-                                      trends.top_tags(trends.tag_stats(stats), n))
+    return trends.top_tag_month_stats(activity.tag_month_stats(_questions(spark, data_dir)), n)
 
 
 def top_tag_month_shares(spark, data_dir, n: int = trends.DEFAULT_TOP_N):
@@ -220,34 +220,42 @@ def approx_first_answer_time_quantiles(spark, data_dir):
 
 # Community ------------------------------------------------------------------
 
+def _answers_by_tag_user(spark, data_dir):
+    return community.answers_by_tag_user(_questions(spark, data_dir), _answers(spark, data_dir))
+
+
+def _accepted_by_tag_user(spark, data_dir):
+    return community.accepted_answers_by_tag_user(_questions(spark, data_dir), _answers(spark, data_dir))
+
+
 def answers_by_tag_user(spark, data_dir):
     """Answers per tag and known user."""
-    return community.answers_by_tag_user(_questions(spark, data_dir), _answers(spark, data_dir))
+    return community.most_active_first(_answers_by_tag_user(spark, data_dir))
 
 
 def answerers_by_tag(spark, data_dir):
     """Distinct known answerers per tag."""
-    return community.users_by_tag(answers_by_tag_user(spark, data_dir))
+    return community.users_by_tag(_answers_by_tag_user(spark, data_dir))
 
 
 def accepted_answers_by_tag_user(spark, data_dir):
     """Accepted answers per tag and user (anonymous grouped as null)."""
-    return community.accepted_answers_by_tag_user(_questions(spark, data_dir), _answers(spark, data_dir))
+    return community.most_active_first(_accepted_by_tag_user(spark, data_dir))
 
 
 def experts_by_tag(spark, data_dir):
     """Known users with at least one accepted answer, per tag."""
-    return community.users_by_tag(accepted_answers_by_tag_user(spark, data_dir))
+    return community.users_by_tag(_accepted_by_tag_user(spark, data_dir))
 
 
 def top_answerers_by_tag(spark, data_dir, k: int = community.DEFAULT_K):
     """The k most active answerers in each tag."""
-    return community.top_users_by_tag(answers_by_tag_user(spark, data_dir), k)
+    return community.top_users_by_tag(_answers_by_tag_user(spark, data_dir), k)
 
 
 def top_experts_by_tag(spark, data_dir, k: int = community.DEFAULT_K):
     """The k users with the most accepted answers in each tag."""
-    return community.top_users_by_tag(accepted_answers_by_tag_user(spark, data_dir), k)
+    return community.top_users_by_tag(_accepted_by_tag_user(spark, data_dir), k)
 
 
 def approx_answerers_by_tag(spark, data_dir):
@@ -326,6 +334,27 @@ def ingest_dump_tables(spark, data_dir):
     return ingest_dump(spark, _dump_lines(spark, data_dir), scratch_path(spark, "ingest"))
 
 
+def _take_in(spark, data_dir, start):
+    """Stream the whole dump table through the query that ``start`` makes of (lines, checkpoint)."""
+    # A pattern, as a stream cannot start from the plain path of a single file.
+    lines = read_line_stream(spark, f"{data_dir.rstrip('/')}/{{post_xml.parquet}}", "parquet")
+    start(lines, scratch_path(spark, "stream-checkpoint")).awaitTermination()
+
+
+def streaming_ingest_dump(spark, data_dir):
+    """The question table that a stream over the dump keeps, beside answers and rejected lines."""
+    tables = scratch_path(spark, "stream-tables")
+    _take_in(spark, data_dir, lambda lines, checkpoint: start_dump_ingest(lines, tables, checkpoint))
+    return read_ingested_table(spark, tables, "questions")
+
+
+def streaming_tag_month_stats(spark, data_dir):
+    """The monthly tag statistics that a stream over the dump keeps."""
+    table = scratch_path(spark, "stream-stats")
+    _take_in(spark, data_dir, lambda lines, checkpoint: start_tag_month_stats(lines, table, checkpoint))
+    return current_tag_month_stats(spark, table)
+
+
 def trend_report_job(spark, data_dir, top_n: int = trends.DEFAULT_TOP_N):
     """The fifteen report folders from the raw dump; rows written per report."""
     classified = dump.classify_lines(_dump_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -369,3 +398,18 @@ def new_tags_by_month(spark, data_dir):
 def tag_month_ranks(spark, data_dir):
     """Each tag's popularity rank within each month."""
     return trends.tag_month_ranks(activity.tag_month_stats(_questions(spark, data_dir)))
+
+
+def tag_trend_direction(spark, data_dir):
+    """Whether each tag's popularity grows, shrinks or is stable over the whole period."""
+    return trends.tag_trend_direction(tag_month_stats_filled(spark, data_dir))
+
+
+def related_tags(spark, data_dir):
+    """Pairs of tags on the same questions, and how strongly they overlap."""
+    return related.related_tags(_questions(spark, data_dir))
+
+
+def answerer_retention(spark, data_dir):
+    """How many of each month's new answerers answer in later months."""
+    return community.answerer_retention(_answers(spark, data_dir))

@@ -369,12 +369,44 @@ TREND_REPORTS_FROM_TABLES_SQL = "\nUNION ALL\n".join(
     for name, sql in _REPORT_SOURCES)
 
 TAG_YEARLY_GROWTH_SQL = _with(_TM, _CALENDAR, _FILLED) + f"""
-SELECT tag, year, questionCount, previousCount, questionCount - previousCount AS change,
-       {_pct('questionCount - previousCount', 'previousCount')} AS changePct
-FROM (SELECT tag, year, questionCount,
-             lag(questionCount) OVER (PARTITION BY tag ORDER BY year) AS previousCount
-      FROM (SELECT tag, substring(month, 1, 4) AS year, CAST(sum(questionCount) AS BIGINT) AS questionCount
-            FROM filled GROUP BY tag, substring(month, 1, 4)))"""
+SELECT *, {_pct('change', 'previousCount')} AS changePct
+FROM (SELECT tag, substring(month, 1, 4) AS year, CAST(sum(questionCount) AS BIGINT) AS questionCount,
+             count(earlier) AS comparedMonths, CAST(sum(earlier) AS BIGINT) AS previousCount,
+             CAST(sum(questionCount - earlier) AS BIGINT) AS change
+      FROM (SELECT tag, month, questionCount, lag(questionCount, 12) OVER (PARTITION BY tag ORDER BY month) AS earlier
+            FROM filled)
+      GROUP BY tag, substring(month, 1, 4))"""
+
+TAG_TREND_DIRECTION_SQL = _with(_TM, _CALENDAR, _FILLED) + """
+SELECT tag, slope AS slopePerYear, error AS errorPerYear,
+       CASE WHEN slope > 2 * error THEN 'growing' WHEN slope < -2 * error THEN 'shrinking'
+            WHEN slope IS NOT NULL THEN 'stable' END AS trend
+FROM (SELECT tag, CASE WHEN count(*) > 2 THEN 12 * regr_slope(y, x) END AS slope,
+             CASE WHEN count(*) > 2 THEN 12 * sqrt(greatest(0, regr_syy(y, x) - regr_sxy(y, x) ** 2 / regr_sxx(y, x))
+                                                   / (count(*) - 2) / regr_sxx(y, x)) END AS error
+      FROM (SELECT tag, datediff('month', min(CAST(month AS DATE)) OVER (), CAST(month AS DATE)) AS x,
+                   100.0 * questionCount / nullif(sum(questionCount) OVER (PARTITION BY month), 0) AS y
+            FROM filled)
+      WHERE y IS NOT NULL GROUP BY tag)"""
+
+RELATED_TAGS_SQL = _with("""
+tagged AS (SELECT DISTINCT qid, tag FROM qt WHERE tag IS NOT NULL)""", """
+sizes AS (SELECT tag, count(*) AS n FROM tagged GROUP BY tag)""", """
+pairs AS (SELECT a.tag AS tagA, b.tag AS tagB, count(*) AS questionCount
+          FROM tagged a JOIN tagged b ON a.qid = b.qid AND a.tag < b.tag GROUP BY a.tag, b.tag)""") + """
+SELECT tagA, tagB, questionCount, questionCount / (a.n + b.n - questionCount) AS overlap
+FROM pairs JOIN sizes a ON a.tag = tagA JOIN sizes b ON b.tag = tagB"""
+
+ANSWERER_RETENTION_SQL = f"""
+WITH months AS (SELECT DISTINCT owner_user_id AS u, date_trunc('month', creation_date) AS m
+                FROM answer_posts WHERE owner_user_id IS NOT NULL),
+firsts AS (SELECT u, min(m) AS f FROM months GROUP BY u),
+sizes AS (SELECT f, count(*) AS n FROM firsts GROUP BY f),
+grid AS (SELECT f, n, unnest(range(0, datediff('month', f, (SELECT max(m) FROM months)) + 1)) AS k FROM sizes),
+active AS (SELECT f, datediff('month', f, m) AS k, count(*) AS x FROM months JOIN firsts USING (u) GROUP BY ALL)
+SELECT strftime(f, '%Y-%m-01') AS cohort, CAST(k AS INTEGER) AS monthsSince, n AS cohortSize,
+       coalesce(x, 0) AS activeUsers, {_pct('coalesce(x, 0)', 'n')} AS retention
+FROM grid LEFT JOIN active USING (f, k)"""
 
 TAG_LIFETIMES_SQL = _with(_TM) + """
 SELECT tag, min(month) AS firstMonth, max(month) AS lastMonth, count(*) AS activeMonths,

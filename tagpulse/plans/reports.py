@@ -82,9 +82,8 @@ def build_reports(questions: DataFrame, answers: DataFrame, top_n: int = trends.
 
     stats = shared(activity.tag_month_stats(questions))
     filled = shared(trends.fill_month_gaps(stats))
-    by_tag = shared(trends.tag_stats(stats))
-    top = shared(trends.top_tags(by_tag, top_n))
-    top_monthly = shared(trends.top_tag_month_stats(filled, top))
+    by_tag = shared(trends.tag_totals(stats))
+    top_monthly = shared(trends.top_tag_month_stats(stats, top_n))
     first = shared(latency.time_to_first_answer(questions, answers))
     accepted = shared(latency.time_to_accepted_answer(questions, answers))
     per_user = shared(community.answers_by_tag_user(questions, answers))

@@ -32,14 +32,18 @@ from tagpulse.functions.time import month_of_text
 ROW_LINE = r"^[\x00-\x20]*<row"
 
 _WS = r"[\x20\t\r\n]"
-_NAME = r"[A-Za-z_:][-A-Za-z0-9_.:]*"
+_NAME = r"[^\x20\t\r\n=<>/\"']++"
 _QUOTED = r"(?:\"[^\"<]*+\"|'[^'<]*+')"
+# What may stand inside the element: anything up to the first end tag outside a comment.
+_INSIDE = rf"(?:[^<]++|<!--(?:[^-]|-(?!->))*+-->|<(?!/row{_WS}*>))*+"
 # Whole-line shape: one <row> element (empty-element or with an end tag), attributes
 # separated by white space, quoted values without a raw "<", only white space after.
+# The XML reader judges names and what is inside.
 ROW_ELEMENT = (rf"^{_WS}*+<row(?:{_WS}++{_NAME}{_WS}*+={_WS}*+{_QUOTED})*+"
-               rf"{_WS}*+(?:/>|>{_WS}*+</row{_WS}*+>){_WS}*+\z")
-# One attribute (name and quoted value); group 1 is the name.
-_ATTRIBUTE = rf"{_WS}({_NAME}){_WS}*={_WS}*(?:\"[^\"]*+\"|'[^']*+')"
+               rf"{_WS}*+(?:/>|>{_INSIDE}</row{_WS}*+>){_WS}*+\z")
+# One attribute (name and quoted value) of the start tag; group 1 is the name. Each
+# begins where the last one ended, so text inside the element is never taken for one.
+_ATTRIBUTE = rf"(?:^[\x00-\x20]*+<row|\G(?<!^)){_WS}++({_NAME}){_WS}*+={_WS}*+(?:\"[^\"]*+\"|'[^']*+')"
 
 INTEGER = r"^-?[0-9]+\z"
 CREATION_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"

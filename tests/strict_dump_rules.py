@@ -59,7 +59,7 @@ def classify(line):
         element = ET.fromstring(line.strip(" \t\r\n"))
     except ET.ParseError:
         return "rejected", [], None
-    if element.tag != "row" or len(element) or (element.text or "").strip(" \t\r\n"):
+    if element.tag != "row":
         return "rejected", [], None
     at = element.attrib.get
     post_type = at("PostTypeId")

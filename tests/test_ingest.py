@@ -69,6 +69,21 @@ def test_row_line_selection(spark):
     assert [r[0] for r in dump.post_row_lines(lines).collect()] == ["\t" + ANSWER, "  " + ANSWER]
 
 
+# Unusual but well-formed dump lines, made up for the test.
+UNUSUAL = [
+    ANSWER.replace(" />", "><!-- moved > here </row> --></row>"),
+    ANSWER.replace(" />", "> ParentId='5' </row>"),
+    ANSWER.replace('Score="6"', 'größe="6"'),
+    ANSWER.replace('Score="6"', "Score = '6'"),
+]
+
+
+@pytest.mark.parametrize("line", UNUSUAL)
+def test_every_well_formed_line_is_read(spark, line):
+    assert strict_dump_rules.classify(line)[0] == "answer"
+    assert _answers(spark, line) == [(840, 812, "2020-12-01", 1609459199999, 17)]
+
+
 # Deliberately broken dump lines, made up for the test.
 BROKEN = [
     ANSWER[:40],                                                   # cut off
@@ -85,6 +100,8 @@ BROKEN = [
     ANSWER.replace('PostTypeId="2"', 'PostTypeId="two"'),
     ANSWER.replace(' PostTypeId="2"', ""),
     ANSWER + " trailing text",
+    ANSWER.replace(" />", "></row> text </row>"),
+    ANSWER.replace(' ParentId="812"', "").replace(" />", "> ParentId='5' </row>"),  # text is no attribute
     ANSWER.replace('ParentId="812"', 'parentid="812"'),              # attribute names are case-sensitive
 ]
 

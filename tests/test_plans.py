@@ -1,6 +1,7 @@
 """Physical plans: built-in expressions only, bounded top-k, pruned scans, lazy operators."""
 
 import os
+import re
 
 from tagpulse.plans import catalog
 
@@ -39,3 +40,21 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = catalog.tag_month_stats(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "title" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_monthly_series_read_the_questions_twice_at_most(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans leave out parts that have not run
+    try:
+        for name in ["tag_month_stats_filled", "tag_month_shares", "top_tag_month_stats", "top_tag_month_shares", "tag_shares", "tag_yearly_growth"]:
+            plan = getattr(catalog, name)(spark, folder)._jdf.queryExecution().explainString(
+                spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+            scans = set(re.findall(r"^\((\d+)\) Scan parquet", plan, re.M))
+            assert 1 <= len(scans) <= 2, name
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_top_users_are_ranked_without_a_global_sort(spark, data_root):
+    for name in ["top_answerers_by_tag", "top_experts_by_tag"]:
+        assert "rangepartitioning" not in _plan(getattr(catalog, name)(spark, os.path.join(data_root, "sf0.001"))), name

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from tagpulse.operators.activity import tag_month_stats
+from tagpulse.plans import catalog
 from tagpulse.sources import dump
 from tagpulse.streaming.ingest import read_ingested_table, read_line_stream, start_dump_ingest
 from tagpulse.streaming.stats import current_tag_month_stats, start_tag_month_stats
@@ -47,3 +48,9 @@ def test_tables_read_empty_before_the_first_batch(spark, scratch):
     assert read_ingested_table(spark, os.path.join(scratch, "none"), "questions").count() == 0
     assert read_ingested_table(spark, os.path.join(scratch, "none"), "rejects").columns == ["value", "reason"]
     assert current_tag_month_stats(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_streamed_queries_equal_batch(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    assert _sorted(catalog.streaming_ingest_dump(spark, folder)) == _sorted(catalog.ingest_questions(spark, folder))
+    assert _sorted(catalog.streaming_tag_month_stats(spark, folder)) == _sorted(catalog.dump_tag_month_stats(spark, folder))

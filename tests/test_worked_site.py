@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tagpulse.operators import trends
 from tagpulse.plans import catalog
 
 MINUTE = 60_000
@@ -60,6 +61,14 @@ EXPECTED = {
     "answerers_by_tag": [("ocean", 2), ("tide", 2)],
     "accepted_answers_by_tag_user": [("ocean", 3, 1), ("tide", 3, 2)],
     "experts_by_tag": [("ocean", 1), ("tide", 1)],
+    "top_answerers_by_tag": [("ocean", 1, 3, 1), ("ocean", 2, 4, 1), ("tide", 1, 3, 2), ("tide", 2, 4, 1)],
+    "top_experts_by_tag": [("ocean", 1, 3, 1), ("tide", 1, 3, 2)],
+    "answerer_retention": [(NOV, 0, 2, 2, 100.0), (NOV, 1, 2, 0, 0.0), (NOV, 2, 2, 1, 50.0)],
+    "related_tags": [("ocean", "tide", 1, 0.25), ("ocean", "wind", 1, 1 / 3)],
+    "tag_trend_direction": [("ocean", None, None, None), ("tide", None, None, None), ("wind", None, None, None)],
+    "tag_lifetimes": [("ocean", NOV, JAN, 2, 3), ("tide", NOV, JAN, 2, 2), ("wind", JAN, JAN, 1, 1)],
+    "new_tags_by_month": [(NOV, 2), (JAN, 1)],
+    "tag_month_ranks": [(NOV, "ocean", 1, 2), (NOV, "tide", 2, 1), (JAN, "ocean", 1, 1), (JAN, "tide", 2, 1), (JAN, "wind", 3, 1)],
     "orphan_answers": [(108, 77), (108, 77)],
     "accepted_answer_check": [(13, 999, "missing")],
     "answer_count_mismatch": [(11, 0, 1), (13, 4, 1)],
@@ -81,3 +90,22 @@ def site(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_worked_result(spark, site, name):
     assert sorted(map(tuple, getattr(catalog, name)(spark, site).collect())) == sorted(EXPECTED[name])
+
+
+def _series(spark, counts):
+    """A made-up filled series: {tag: questions of each month from October 2019 on}."""
+    rows = [(tag, f"{2019 + (9 + i) // 12}-{(9 + i) % 12 + 1:02}-01", n) for tag, monthly in counts.items() for i, n in enumerate(monthly)]
+    return spark.createDataFrame(rows, "tag string, month string, questionCount bigint")
+
+
+def test_yearly_growth_compares_only_months_of_both_years(spark):
+    rows = trends.tag_yearly_growth(_series(spark, {"fern": [4, 0, 4] + [9] * 9 + [2, 3, 5]})).orderBy("year").collect()
+    assert [tuple(r) for r in rows] == [("fern", "2019", 8, 0, None, None, None), ("fern", "2020", 91, 3, 8, 2, 25.0)]
+
+
+def test_trend_direction(spark):
+    up, noise = [10, 20, 30, 40], [5, 5, 5, 5]
+    down = [100 - a - b for a, b in zip(up, noise)]
+    rows = {r[0]: r for r in trends.tag_trend_direction(_series(spark, {"up": up, "flat": noise, "down": down})).collect()}
+    assert {tag: r["trend"] for tag, r in rows.items()} == {"up": "growing", "flat": "stable", "down": "shrinking"}
+    assert rows["up"]["slopePerYear"] == pytest.approx(120.0) and rows["up"]["errorPerYear"] == pytest.approx(0.0, abs=1e-9)
