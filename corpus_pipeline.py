@@ -3,7 +3,8 @@
 Each stage is a function of (spark, documents, data folder). ``run`` writes every
 stage's result as Parquet and reads it back for the next, so a stage that is lost or
 repeated never recomputes those before it. All stages but the last return documents
-with their usual columns.
+with their usual columns and a ``row`` number, which tells rows apart where ids are
+missing or repeated.
 """
 
 import os
@@ -21,23 +22,36 @@ from tagpulse.session import scratch_path
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with their saved row numbers; documents without any are numbered and saved."""
+    if "row" in docs.columns:
+        return docs
+    path = scratch_path(spark, "numbered")
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, does not reject."""
     score = toxicity_score(learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return docs.select(*COLUMNS).filter(score("text") < TOXIC_FROM)
+    return docs.select(*COLUMNS).filter(score("text") < TOXIC_FROM).withColumn("row", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    dropped = near_duplicate_groups(docs).filter("not kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(dropped, "doc_id", "left_anti")
+    """One row of each group of near copies: that with the smallest id, or any if none has an id."""
+    docs = numbered(spark, docs)
+    groups = near_duplicate_groups(docs.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"]
+    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("row")).select("row")
+    return docs.join(kept, "row", "left_semi").select(*COLUMNS, "row")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that earlier ones hold."""
-    joined = docs.select(*COLUMNS).join(runs_held_earlier(docs), "doc_id", "left")
+    docs = numbered(spark, docs)
+    joined = docs.join(runs_held_earlier(docs), "doc_id", "left")
     cleaned = joined.withColumn("text", clean_text("text", "elsewhere")["text"])
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS, "row")
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
