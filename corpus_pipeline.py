@@ -56,8 +56,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order in which the sources take turns."""
-    places = mix_sources(docs).select("doc_id", "turn", "place")
-    return docs.select(*COLUMNS).join(places, "doc_id").orderBy("turn", "place", "doc_id").select(*COLUMNS)
+    docs = numbered(spark, docs)
+    places = mix_sources(docs, keep=("row",)).select("row", "turn", "place")
+    return docs.join(places, "row").orderBy("turn", "place", "doc_id", "row").select(*COLUMNS, "row")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,7 +43,8 @@ def timetable(quotas: DataFrame) -> DataFrame:
     return placed.withColumn("nth", F.row_number().over(Window.partitionBy("source").orderBy("turn")) - 1)
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, source, block, turn, place): each document's place in the mixed corpus.
 
     Reading documents by turn, then place, gives the mix. ``weights`` names target
@@ -51,8 +52,9 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     source's weight is the square root of its size, so that small sources are heard
     more than their size alone would allow. All documents appear exactly once; a null
     source counts as the source named by the empty string, and a null text has length 0.
+    ``keep`` names further columns to return, such as a row number where ids repeat.
     """
-    sized = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
+    sized = docs.select("doc_id", *keep, F.coalesce("source", F.lit("")).alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("doc_id", F.col("text").isNull()).alias("shuffled"))
     sized = save_step(sized.withColumn("part", F.pmod("shuffled", F.lit(PARTS))))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
@@ -70,11 +72,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
 
     in_part = Window.partitionBy("source", "part").orderBy("shuffled", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(in_part), F.lit(0))
-    blocks = sized.join(before, ["source", "part"]).select("doc_id", "source", start.alias("place"), F.floor(start / block_chars).alias("block"))
+    blocks = sized.join(before, ["source", "part"]).select("doc_id", *keep, "source", start.alias("place"), F.floor(start / block_chars).alias("block"))
     blocks = blocks.join(quotas, "source", "left").withColumn("nth", F.pmod("block", "quota"))
     turn = F.floor(F.col("block") / F.col("quota")) * period + F.col("turn")
     return blocks.join(turns.drop("quota"), ["source", "nth"], "left").select(
-        "doc_id", "source", "block", F.coalesce(turn, F.lit((1 << 62))).alias("turn"), "place")
+        "doc_id", *keep, "source", "block", F.coalesce(turn, F.lit((1 << 62))).alias("turn"), "place")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,3 +18,9 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     rows = [(1, copied), (2, copied), (2, clean), (None, copied), (None, nameless), (None, nameless), (3, twice), (3, twice), (4, None), (None, "")]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [(*row, "a") for row in rows]), "").collect()
     assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, copied), (2, clean), (None, nameless), (3, twice), (4, None), (None, "")])
+
+
+def test_mixing_returns_every_row_once(spark):
+    rows = [(None, "no id", "a"), (None, "no id either", "b"), (1, "one", "a"), (1, "one again", "b"), (1, "one again", "b"), (2, None, None)]
+    mixed = corpus_pipeline.order_by_mix(spark, documents(spark, rows), "").collect()
+    assert Counter((r["doc_id"], r["text"], r["source"]) for r in mixed) == Counter(rows)
