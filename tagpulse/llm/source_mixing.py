@@ -5,42 +5,71 @@ should have received w * t blocks after t turns; so its block number i may come
 earlier than turn i / w and must have come by turn (i + 1) / w. Of the sources whose
 next block may come, the one with the earliest deadline gets the turn (Pfair
 scheduling), which keeps each source within less than one block of its due at every
-moment. Weights are rounded to whole blocks per period, so one period's timetable,
-computed once, serves a corpus of any length.
+moment, however long the corpus is: dues follow from the exact weights.
 
-A source that runs out leaves its turns empty, and the others follow each other more
-closely; from then on they stay within two blocks of their shares among themselves.
+When a source runs out, the others share its turns by their weights and keep what they
+are owed; from then on they stay within two blocks of their shares among themselves.
+
+The turns are dealt one after the other before the documents are placed. That takes
+a few microseconds and some tens of bytes for every block.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+import heapq
+from array import array
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tagpulse.llm.words import read_table, save_step
 
 BLOCK_CHARS = 100_000
-PERIOD = 1000
 TEMPERATURE = 0.5
 PARTS = 1024
+#: Bits after the point of what a source has been owed when another one runs out.
+FINE = 40
 
 
-def timetable(quotas: DataFrame) -> DataFrame:
-    """(source, nth, turn): when each block of one period comes, from (source, quota) rows."""
-    listed = quotas.agg(F.array_sort(F.collect_list(F.struct("source", "quota"))).alias("sources")).select(
-        "sources", F.aggregate("sources", F.lit(0).cast("long"), lambda total, s: total + s["quota"]).alias("period"))
+def _exact(weight: float) -> Fraction:
+    """The fraction that a weight such as 1/3 stands for, or else the number as written."""
+    near = Fraction(weight).limit_denominator(10_000)
+    return near if float(near) == weight else Fraction(repr(float(weight)))
 
-    def give_turn(state: Column, turn: Column) -> Column:
-        def window(source: Column, i: Column) -> Column:
-            had, quota = F.get(state["had"], i), source["quota"]
-            released = (had < quota) & (F.floor(had * F.col("period") / quota) <= turn)
-            return F.when(released, F.struct(F.ceil((had + 1) * F.col("period") / quota).alias("deadline"), i.alias("i")))
-        first = F.array_min(F.transform("sources", window))["i"]
-        return F.struct(F.transform(state["had"], lambda had, i: had + F.when(i == first, 1).otherwise(0)).alias("had"),
-                        F.concat(state["order"], F.array(first)).alias("order"))
 
-    start = F.struct(F.transform("sources", lambda s: F.lit(0)).alias("had"), F.array().cast("array<int>").alias("order"))
-    turns = F.when(F.col("period") > 0, F.sequence(F.lit(0).cast("long"), F.col("period") - 1)).otherwise(F.array().cast("array<bigint>"))
-    order = listed.select("sources", F.aggregate(turns, start, give_turn)["order"].alias("order"))
-    placed = order.select("sources", F.posexplode("order").alias("turn", "i")).select(F.get("sources", F.col("i"))["source"].alias("source"), "turn")
-    return placed.withColumn("nth", F.row_number().over(Window.partitionBy("source").orderBy("turn")) - 1)
+def deal_turns(weights: list[float], blocks: list[int]) -> array:
+    """The number of the source that has each turn, until every source has had all its blocks.
+
+    Sources of weight 0 come after all others and alternate.
+    """
+    exact = [_exact(w) for w in weights]
+    order, had, owed = array("i"), [0] * len(weights), [0] * len(weights)
+    for active in ([i for i, w in enumerate(exact) if w > 0 and blocks[i]], [i for i, w in enumerate(exact) if w <= 0 and blocks[i]]):
+        share = {i: exact[i] if exact[i] > 0 else Fraction(1) for i in active}
+        scale = np.lcm.reduce([1, *(w.denominator for w in share.values())], dtype=object)
+        share = {i: int(w * scale) for i, w in share.items()}
+        while share:
+            whole, begin = sum(share.values()), len(order)
+            # The turn from which a source is owed more than n blocks, and the one by which it is owed n + 1.
+            release = lambda i, n: ((n << FINE) - owed[i]) * whole // (share[i] << FINE)
+            deadline = lambda i, n: -((owed[i] - (n + 1 << FINE)) * whole // (share[i] << FINE))
+            waiting, ready, turn = [(release(i, had[i]), i) for i in share], [], 0
+            heapq.heapify(waiting)
+            while True:
+                while waiting and (waiting[0][0] <= turn or not ready):
+                    _, i = heapq.heappop(waiting)
+                    heapq.heappush(ready, (deadline(i, had[i]), i))
+                _, i = heapq.heappop(ready)
+                order.append(i)
+                had[i] += 1
+                turn += 1
+                if had[i] == blocks[i]:
+                    break
+                heapq.heappush(waiting, (release(i, had[i]), i))
+            for other, weight in share.items():
+                owed[other] += (weight * (len(order) - begin) << FINE) // whole
+            del share[i]
+    return order
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
@@ -59,24 +88,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     sized = save_step(sized.withColumn("part", F.pmod("shuffled", F.lit(PARTS))))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
     before = parts.select("source", "part", (F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")).alias("before"))
-    totals = parts.groupBy("source").agg(F.sum("size").alias("size"))
-    if weights is None:
-        weight = F.pow(F.greatest("size", F.lit(1)), F.lit(TEMPERATURE))
-    else:
-        weight = F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col("source")), F.lit(0.0))
-    weighed = save_step(totals.select("source", weight.alias("weight")))
-    whole = weighed.agg(F.sum("weight")).scalar()
-    quotas = weighed.filter("weight > 0").select("source", F.greatest(F.lit(1), F.round(PERIOD * F.col("weight") / whole)).cast("long").alias("quota"))
-    turns = save_step(timetable(quotas).join(quotas.withColumnRenamed("source", "of"), F.col("source") == F.col("of")).select("source", "nth", "turn", "quota"))
-    period = turns.agg(F.count("*")).scalar()
+    totals = parts.groupBy("source").agg(F.sum("size").alias("size")).orderBy("source").collect()
+    names = [row["source"] for row in totals]
+    shares = [max(row["size"], 1) ** TEMPERATURE if weights is None else weights.get(row["source"], 0.0) for row in totals]
+    order = np.frombuffer(deal_turns(shares, [row["size"] // block_chars + 1 for row in totals]), np.int32)
+    by_source = np.argsort(order, kind="stable")
+    counts = np.bincount(order, minlength=len(names))
+    nth = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+    of_turn = pa.DictionaryArray.from_arrays(pa.array(order[by_source]), pa.array(names, pa.string())).cast(pa.string())
+    turns = docs.sparkSession.createDataFrame(pa.table({"source": of_turn, "block": pa.array(nth, pa.int64()), "turn": pa.array(by_source, pa.int64())}))
 
     in_part = Window.partitionBy("source", "part").orderBy("shuffled", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("size").over(in_part), F.lit(0))
     blocks = sized.join(before, ["source", "part"]).select("doc_id", *keep, "source", start.alias("place"), F.floor(start / block_chars).alias("block"))
-    blocks = blocks.join(quotas, "source", "left").withColumn("nth", F.pmod("block", "quota"))
-    turn = F.floor(F.col("block") / F.col("quota")) * period + F.col("turn")
-    return blocks.join(turns.drop("quota"), ["source", "nth"], "left").select(
-        "doc_id", *keep, "source", "block", F.coalesce(turn, F.lit((1 << 62))).alias("turn"), "place")
+    return blocks.join(turns, ["source", "block"]).select("doc_id", *keep, "source", "block", "turn", "place")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 
 from tagpulse.llm.packing import SEQUENCE, pack_documents, plan_patterns
-from tagpulse.llm.source_mixing import mix_sources
+from tagpulse.llm.source_mixing import deal_turns, mix_sources
 from tagpulse.llm.token_counts import PieceCounter
 from tagpulse.llm.toxicity import learn_toxicity, score_toxicity
 from tagpulse.llm.url_filters import judge_urls
@@ -65,6 +65,22 @@ def test_sources_stay_within_a_block_of_their_weights(spark):
         assert all(abs(got[s] - w * n) < 1 for s, w in weights.items())
 
 
+def test_turns_follow_uneven_weights_over_a_long_corpus():
+    weights = [1 / 3, 0.0004, *[(1 - 1 / 3 - 0.0004) / 19] * 19]
+    n = 60_000
+    order = np.frombuffer(deal_turns(weights, [2 * n] * len(weights)), np.int32)[:n]
+    for source, weight in enumerate(weights):
+        off = np.cumsum(order == source) - weight * np.arange(1, n + 1)
+        assert abs(off).max() < 1
+
+
+def test_sources_that_run_out_leave_no_empty_turns():
+    order = deal_turns([0.5, 0.3, 0.2, 0.0, 0.0], [10, 400, 400, 5, 5])
+    assert np.bincount(order).tolist() == [10, 400, 400, 5, 5] and set(order[-10:]) == {3, 4}
+    later = np.array(order[20:600])
+    assert abs(np.cumsum(later == 1) - 0.6 * np.arange(1, len(later) + 1)).max() < 2
+
+
 def test_mix_holds_all_odd_documents(odd_docs, texts):
     assert sorted(r["doc_id"] for r in mix_sources(odd_docs).collect()) == sorted(texts)
 
