@@ -4,7 +4,8 @@ Each stage is a function of (spark, documents, data folder). ``run`` writes ever
 stage's result as Parquet and reads it back for the next, so a stage that is lost or
 repeated never recomputes those before it. All stages but the last return documents
 with their usual columns and a ``row`` number, which tells rows apart where ids are
-missing or repeated.
+missing or repeated. The source mix adds each document's turn and place, by which
+packing orders the sequences.
 """
 
 import os
@@ -54,16 +55,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS, "row")
 
 
-def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in the order in which the sources take turns."""
+def order_by_mix(spark: SparkSession, docs: DataFrame, sf_dir: str, weights: dict[str, float] | None = None) -> DataFrame:
+    """All documents with their turn and place in the mix of sources, in that order."""
     docs = numbered(spark, docs)
-    places = mix_sources(docs, keep=("row",)).select("row", "turn", "place")
-    return docs.join(places, "row").orderBy("turn", "place", "doc_id", "row").select(*COLUMNS, "row")
+    places = mix_sources(docs, weights, keep=("row",)).select("row", "turn", "place")
+    return docs.join(places, "row").orderBy("turn", "place", "doc_id", "row").select(*COLUMNS, "row", "turn", "place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their places in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """The documents' pieces with their places in training sequences, which follow the mix."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), order=("turn", "place") if "turn" in docs.columns else ())
 
 
 STAGES = [

@@ -6,11 +6,13 @@ piece lengths is a cutting-stock problem over the histogram of lengths. It is so
 column generation: a linear program chooses among patterns (a mix of lengths that fits
 one sequence), and a knapsack over the program's prices finds the pattern that would
 help most, until none does. The program's fractions are rounded down, and the few
-pieces left are packed first-fit. Last, pieces of equal length class are ranked and
-dealt to the places that the patterns have for them.
+pieces left are packed first-fit. The sequences of all patterns alternate evenly. Last,
+pieces of equal length class are ranked, in the order of the documents if they have one,
+and dealt to the places for them; so the sequences follow the documents' order as closely
+as the lengths allow.
 
 The histogram has at most ``SEQUENCE // STEP`` classes however many documents there
-are, so only the dealing grows with the corpus, and that runs in Spark.
+are, so only the numbering and the dealing grow with the corpus, and those run in Spark.
 """
 
 import os
@@ -66,8 +68,11 @@ class TextEncoder:
         return self.fast.encode_to_numpy(text).astype("<u4", copy=False).tobytes()
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """(doc_id, start, length, ids_crc32, doc_tokens): each document's ids and end mark, cut at sequence length."""
+def token_pieces(docs: DataFrame, tokenizer_path: str, order: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, start, length, ids_crc32, doc_tokens): each document's ids and end mark, cut at sequence length.
+
+    The columns named in ``order`` (whole numbers) are returned with every piece.
+    """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
 
@@ -78,14 +83,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for first, end in text_slices(batch["text"].to_numpy()):
                 rows = []
-                for doc, text in zip(batch["doc_id"].iloc[first:end], batch["text"].iloc[first:end]):
+                part = batch.iloc[first:end]
+                for doc, text, *at_order in zip(part["doc_id"], part["text"], *(part[c] for c in order)):
                     ids = encoder.encode(text) + end_mark
                     n = len(ids) // 4
-                    rows += [(doc, at, min(SEQUENCE, n - at), zlib.crc32(ids[4 * at:4 * (at + SEQUENCE)]), n) for at in range(0, n, SEQUENCE)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows += [(doc, at, min(SEQUENCE, n - at), zlib.crc32(ids[4 * at:4 * (at + SEQUENCE)]), n, *at_order) for at in range(0, n, SEQUENCE)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", *order])
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *order)
+    return texts.mapInPandas(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long" + "".join(f", {c} long" for c in order))
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
@@ -144,38 +150,64 @@ def plan_patterns(demand: dict[int, int], capacity: int) -> list[tuple[int, dict
     return plan
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def number_places(spark: SparkSession, plan: list[tuple[int, dict[int, int]]]) -> DataFrame:
+    """(size, rank, sequence_id): the sequence that holds each rank of a size, when patterns alternate evenly.
+
+    Sequence k of the n with one pattern comes at the moment (k + 1/2) / n; sequences are
+    numbered by their moments, and each size's ranks are dealt in that order.
+    """
+    times = np.array([n for n, _ in plan], np.int64)
+    sizes = sorted({size for _, pattern in plan for size in pattern})
+    each = np.array([[pattern.get(size, 0) for size in sizes] for _, pattern in plan], np.int64).reshape(len(plan), len(sizes))
+    first = np.cumsum(times) - times
+
+    def run(batches):
+        for batch in batches:
+            which = batch["id"].to_numpy()
+            of = np.searchsorted(first, which, side="right") - 1
+            moment = 2 * (which - first[of]) + 1
+            number, before = np.zeros(len(which), np.int64), np.zeros((len(which), len(sizes)), np.int64)
+            for q, n in enumerate(times):
+                # Sequences of pattern q up to this moment; of two at the same moment, the earlier pattern's comes first.
+                earlier = (moment * n + times[of] - (q >= of)) // (2 * times[of])
+                number += earlier
+                before += earlier[:, None] * each[q]
+            row, column = np.nonzero(each[of])
+            n_each = each[of[row], column]
+            inside = np.arange(n_each.sum()) - np.repeat(np.cumsum(n_each) - n_each, n_each)
+            yield pd.DataFrame({"size": np.repeat(np.array(sizes)[column], n_each), "rank": np.repeat(before[row, column], n_each) + inside,
+                                "sequence_id": np.repeat(number[row], n_each)})
+
+    return spark.range(int(times.sum())).mapInPandas(run, "size int, rank long, sequence_id long")
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str, order: tuple[str, ...] = ()) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence.
 
     doc_id, start and length (which of the document's ids, the end mark included), a
     CRC-32 of these ids, doc_tokens, sequence_id, and the offset there. A null text
     counts as empty and has the end mark alone. Every id lies in exactly one piece.
+    Sequences follow the columns named in ``order``, whole numbers from 0 on of which the
+    first rises evenly; without any, the order is random but the same on every run.
     """
-    size = F.ceil(F.col("length") / STEP).cast("int")
+    spark = docs.sparkSession
     key = F.xxhash64("doc_id", "start", "ids_crc32")
-    pieces = save_step(token_pieces(docs, tokenizer_path).withColumns({"size": size, "key": key}).withColumn("part", F.pmod("key", F.lit(PARTS))))
+    part = F.pmod(key, F.lit(PARTS))
+    if order:
+        last = docs.agg(F.max(order[0])).first()[0] or 0
+        key, part = F.struct(*order), F.floor(F.col(order[0]) / F.lit(last + 1) * PARTS)
+    pieces = save_step(token_pieces(docs, tokenizer_path, order).withColumns(
+        {"size": F.ceil(F.col("length") / STEP).cast("int"), "key": key, "part": part}).drop(*order))
     counts = save_step(pieces.groupBy("size", "part").agg(F.count("*").alias("n")))
     demand = {row["size"]: row["n"] for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     full = demand.pop(SEQUENCE // STEP, 0)
-    places, sequences, dealt = [], 0, {}
-    for times, mix in [*plan_patterns(demand, SEQUENCE // STEP), *([(full, {SEQUENCE // STEP: 1})] if full else [])]:
-        for of_size, each in mix.items():
-            places.append((of_size, dealt.get(of_size, 0), each, sequences))
-            dealt[of_size] = dealt.get(of_size, 0) + times * each
-        sequences += times
-    spark = docs.sparkSession
-    table = spark.createDataFrame(places, "size int, from_rank long, each long, first_sequence long").groupBy("size").agg(
-        F.array_sort(F.collect_list(F.struct("from_rank", "each", "first_sequence"))).alias("places"))
+    places = number_places(spark, [*plan_patterns(demand, SEQUENCE // STEP), *([(full, {SEQUENCE // STEP: 1})] if full else [])])
 
     before = counts.select("size", "part", (F.sum("n").over(Window.partitionBy("size").orderBy("part")) - F.col("n")).alias("before"))
-    in_part = F.row_number().over(Window.partitionBy("size", "part").orderBy("key", "doc_id", "start"))
+    in_part = F.row_number().over(Window.partitionBy("size", "part").orderBy("key", "doc_id", "start", "ids_crc32"))
     ranked = pieces.withColumn("in_part", in_part).join(before, ["size", "part"]).withColumn("rank", F.col("before") + F.col("in_part") - 1)
-    # At most SEQUENCE / STEP rows.
-    placed = ranked.join(F.broadcast(table), "size").withColumn(
-        "place", F.element_at(F.filter("places", lambda p: p["from_rank"] <= F.col("rank")), -1))
-    sequence = F.col("place.first_sequence") + F.floor((F.col("rank") - F.col("place.from_rank")) / F.col("place.each"))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("sequence_id", sequence).select(
+    return ranked.join(places, ["size", "rank"]).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset"))
 
 

@@ -24,3 +24,18 @@ def test_mixing_returns_every_row_once(spark):
     rows = [(None, "no id", "a"), (None, "no id either", "b"), (1, "one", "a"), (1, "one again", "b"), (1, "one again", "b"), (2, None, None)]
     mixed = corpus_pipeline.order_by_mix(spark, documents(spark, rows), "").collect()
     assert Counter((r["doc_id"], r["text"], r["source"]) for r in mixed) == Counter(rows)
+
+
+def test_packed_sequences_follow_the_source_weights(spark):
+    rows = [(i, invented_text(i, 400 + i % 7 * 90), "ab"[i % 2]) for i in range(240)]
+
+    def share_of_a_in_first_third(weights):
+        mixed = corpus_pipeline.order_by_mix(spark, documents(spark, rows), "", weights)
+        pieces = corpus_pipeline.pack(spark, mixed, "").collect()
+        assert len({r["doc_id"] for r in pieces}) == len(rows)
+        third = (max(r["sequence_id"] for r in pieces) + 1) / 3
+        early = [r for r in pieces if r["sequence_id"] < third]
+        return sum(r["length"] for r in early if r["doc_id"] % 2 == 0) / sum(r["length"] for r in early)
+
+    assert share_of_a_in_first_third({"a": 0.9, "b": 0.1}) > 0.7
+    assert share_of_a_in_first_third({"a": 0.1, "b": 0.9}) < 0.3
