@@ -15,7 +15,6 @@ from tagpulse.llm.words import read_table, save_step
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 DAMPING = 0.85
 TOLERANCE = 1e-3
-MOST_ROUNDS = 30
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?is)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -63,15 +62,15 @@ def spread_standing(seeds: DataFrame, links: DataFrame) -> DataFrame:
         return seeds
     start = seeds.select("host", ((1 - DAMPING) * F.col("trust")).alias("trust"), ((1 - DAMPING) * F.col("distrust")).alias("distrust"))
     # Each round passes on only what arrived in the round before; the sum over all rounds is the rank.
+    # Damping shrinks that by a fixed part each time, so the rounds come to an end.
     total = arriving = save_step(start)
-    for _ in range(MOST_ROUNDS):
+    while True:
         arriving = save_step(moves.join(arriving, "host").groupBy(F.col("to").alias("host")).agg(
             (DAMPING * F.sum(F.col("trust") * F.col("trust_share"))).alias("trust"), (DAMPING * F.sum(F.col("distrust") * F.col("distrust_share"))).alias("distrust")))
         total = save_step(total.union(arriving).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
         moved = arriving.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0]
         if (moved or 0.0) < TOLERANCE:
-            break
-    return total
+            return total
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:

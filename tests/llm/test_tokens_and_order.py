@@ -9,7 +9,7 @@ from tagpulse.llm.packing import SEQUENCE, pack_documents, plan_patterns
 from tagpulse.llm.source_mixing import deal_turns, mix_sources
 from tagpulse.llm.token_counts import PieceCounter
 from tagpulse.llm.toxicity import learn_toxicity, score_toxicity
-from tagpulse.llm.url_filters import judge_urls
+from tagpulse.llm.url_filters import judge_urls, spread_standing
 
 from tests.llm.conftest import invented_text
 
@@ -96,6 +96,12 @@ def test_url_rules_and_trust(spark):
                    8: ("m.example.org", "/es/1", "example.org/es/", "block"), 9: ("", "", None, "allow")}
 
 
+def test_trust_reaches_hosts_many_links_away(spark):
+    links = spark.range(33).selectExpr("concat('h', id) source", "concat('h', id + 1) target", "1L n")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("elsewhere", 0.0, 1.0)], "host string, trust double, distrust double")
+    assert {"h30", "h31"} <= {r["host"] for r in spread_standing(seeds, links).collect()}
+
+
 def test_toxicity_on_held_out_documents(spark):
     # The insult is made up for the test.
     rows = [(i, invented_text(i, 40) + (" You grumblefink." if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
