@@ -8,8 +8,12 @@ the sentences they cover are removed. Within a document the first occurrence sta
 
 A sentence ends after ``.``, ``!`` or ``?``, at a line end, and before a word with a
 capital: a passage pasted into the middle of a sentence thus starts a sentence of its
-own. A word in 16, chosen by its hash, also starts one, so long stretches without any
-of these are cut too, and equal stretches at equal places.
+own. A word in 16, chosen by its hash, also starts one, and one in 4 where the last
+``SPAN_WORDS`` words have none of these marks, as in chat or lower-case lists; so such
+stretches are cut too, and equal stretches at equal places.
+
+In scripts without spaces (Chinese, Japanese, Thai and their neighbours) every character
+is taken as a word of its own that counts half, and their own stops end sentences.
 """
 
 import numpy as np
@@ -20,16 +24,65 @@ from tagpulse.llm.words import Words, find_words, mix, read_table, text_slices
 
 SPAN_WORDS = 20
 LEAST_SENTENCES = 2
+#: The longest run in sentences: each has half a word at least.
+_MOST_SENTENCES = 2 * SPAN_WORDS + LEAST_SENTENCES
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+_WIDE_STOPS = [int.from_bytes(c.encode()) for c in "。！？｡"]
+
+
+def _stands_alone(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a character of a script without spaces, or of its punctuation, begins at each place."""
+    first, second = text[at], text[np.minimum(at + 1, len(text) - 1)]
+    south_east = (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (first == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    return south_east | (first >= 0xE3) & (first <= 0xE9) | (first == 0xEF) & (second >= 0xBC) & (second <= 0xBE)
+
+
+def find_units(texts) -> Words:
+    """The words of ``texts``, with each character of a script without spaces as a word of its own."""
+    words = find_words(texts)
+    text = words.text
+    leads = np.flatnonzero(text >= 0xE0)
+    alone = leads[_stands_alone(text, leads)]
+    if not len(alone):
+        return words
+    starts = np.union1d(words.starts, np.concatenate((alone, alone + 3)))
+    owner = np.searchsorted(words.starts, starts, side="right") - 1
+    inside = starts < words.ends[owner]
+    starts, owner = starts[inside], owner[inside]
+    ends = np.minimum(words.ends[owner], np.append(starts[1:], len(text)))
+    hashes = words.hashes[owner]
+    new = (ends - starts < words.ends[owner] - words.starts[owner]) | np.isin(starts, alone)
+    lengths = ends[new] - starts[new]
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+    letters = text[np.repeat(starts[new], lengths) + place].astype(np.uint64)
+    hashes[new] = mix(np.add.reduceat(mix(letters + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(1)), begins))
+    return Words(text, starts, ends, hashes, np.diff(np.searchsorted(starts, words.text_starts)), words.text_starts)
+
+
+def half_words(words: Words) -> np.ndarray:
+    """How many half words lie before each word, and before the end."""
+    return np.concatenate(([0], np.cumsum(2 - _stands_alone(words.text, words.starts).astype(np.int64))))
 
 
 def sentence_starts(words: Words) -> np.ndarray:
     """For each word, whether it begins a sentence."""
-    first, second = words.text[words.starts], words.text[np.minimum(words.starts + 1, len(words.text) - 1)]
+    if not len(words.starts):
+        return np.empty(0, bool)
+    text, number = words.text, np.arange(len(words.starts))
+    first, second = text[words.starts], text[np.minimum(words.starts + 1, len(text) - 1)]
     capital = (first >= ord("A")) & (first <= ord("Z")) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    after_stop = np.concatenate(([True], _STOPS[words.text[words.ends[:-1] - 1]]))[:len(first)]
-    lines = np.searchsorted(np.flatnonzero(words.text == ord("\n")), words.starts)
-    return capital | after_stop | (np.diff(lines, prepend=-1) > 0) | (words.hashes % np.uint64(16) == 0)
+    last = words.ends[:-1] - 1
+    wide = (text[np.maximum(last - 2, 0)].astype(np.int64) << 16) + (text[np.maximum(last - 1, 0)].astype(np.int64) << 8) + text[last]
+    after_stop = np.concatenate(([True], _STOPS[text[last]] | np.isin(wide, _WIDE_STOPS)))
+    lines = np.searchsorted(np.flatnonzero(text == ord("\n")), words.starts)
+    new_line = np.diff(lines, prepend=-1) > 0
+    text_begin = np.repeat(np.cumsum(words.counts) - words.counts, words.counts)
+    # The start of a text is no mark: a passage may begin there and elsewhere follow other words.
+    marked = np.maximum.accumulate(np.where(capital | (after_stop | new_line) & (number > text_begin), number, -1))
+    before = half_words(words)[:-1]
+    unmarked = (marked < text_begin) | (before - before[marked] > 2 * SPAN_WORDS)
+    return capital | after_stop | new_line | (words.hashes % np.where(unmarked, 4, 16).astype(np.uint64) == 0)
 
 
 def sentence_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,14 +95,16 @@ def sentence_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     ends = np.append(begins[1:], len(words.starts))
     owner = np.searchsorted(np.cumsum(words.counts), begins, side="right")
     number = np.arange(len(begins))
-    last = np.maximum(np.searchsorted(ends, begins + SPAN_WORDS), number + LEAST_SENTENCES - 1)
-    first = np.minimum(np.searchsorted(begins, ends - SPAN_WORDS, side="right") - 1, number - LEAST_SENTENCES + 1)
+    before = half_words(words)
+    from_begin, to_end = before[begins], before[ends]
+    last = np.maximum(np.searchsorted(to_end, from_begin + 2 * SPAN_WORDS), number + LEAST_SENTENCES - 1)
+    first = np.minimum(np.searchsorted(from_begin, to_end - 2 * SPAN_WORDS, side="right") - 1, number - LEAST_SENTENCES + 1)
     runs = np.stack((np.concatenate((number, first)), np.concatenate((last, number))))
     runs = runs[:, (runs[0] >= 0) & (runs[1] < len(begins))]
     runs = runs[:, owner[runs[0]] == owner[runs[1]]]
     length = runs[1] - runs[0]
-    packed = np.unique(runs[0] * (SPAN_WORDS + LEAST_SENTENCES) + length)
-    first, length = np.divmod(packed, SPAN_WORDS + LEAST_SENTENCES)
+    packed = np.unique(runs[0] * _MOST_SENTENCES + length)
+    first, length = np.divmod(packed, _MOST_SENTENCES)
     hashes = np.zeros(len(first), np.uint64)
     for k in range(int(length.max(initial=-1)) + 1):
         inside = length >= k
@@ -60,7 +115,7 @@ def sentence_runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 def _list_runs(batches):
     for batch in batches:
         for start, end in text_slices(batch["text"].to_numpy()):
-            words = find_words(batch["text"].iloc[start:end])
+            words = find_units(batch["text"].iloc[start:end])
             begins, hashes, first, _ = sentence_runs(words)
             owner = np.searchsorted(np.cumsum(words.counts), begins[first], side="right")
             yield pd.DataFrame({"run": hashes.view(np.int64), "doc_id": batch["doc_id"].to_numpy()[start:end][owner]})
@@ -74,7 +129,7 @@ def _without(text: bytes, cuts: np.ndarray, removed: np.ndarray) -> str:
 
 def _cleaned(text: str, elsewhere) -> tuple[str, int, int]:
     """The text without its repeated sentences, its number of sentences and of those removed."""
-    words = find_words([text])
+    words = find_units([text])
     begins, hashes, first, last = sentence_runs(words)
     again = np.ones(len(hashes), bool)
     again[np.unique(hashes, return_index=True)[1]] = False

@@ -67,6 +67,25 @@ def test_repeated_passage_stays_once(spark):
     assert got[2]["text"] == "half a sentence and the rest"
 
 
+def test_repeated_passages_without_sentence_marks(spark):
+    # Made-up lower-case chat, and made-up strings of Chinese characters.
+    pick = random.Random(8)
+    chat = lambda n: " ".join(f"w{pick.randrange(10 ** 6)}" for _ in range(n))
+    unspaced = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9FA0)) for _ in range(n))
+    rows, shared = [], {}
+    for i in range(0, 200, 2):
+        write, gap, n = (chat, " ", 60) if i < 100 else (unspaced, "", 120)
+        passage = write(n)
+        shared[i + 1] = len(passage)
+        rows += [(i, gap.join((write(n), passage, write(n)))), (i + 1, gap.join((write(n), passage, write(n))))]
+    texts = dict(rows)
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == texts[i] for i in range(0, 200, 2))
+    for some in (range(1, 100, 2), range(101, 200, 2)):
+        removed = [(len(texts[i]) - len(got[i])) / shared[i] for i in some]
+        assert max(removed) <= 1.02 and sum(r > 0.5 for r in removed) >= 48
+
+
 def test_fingerprints(odd_docs, texts):
     rows = {r["doc_id"]: r for r in fingerprint_edits(odd_docs).collect()}
     order = sorted(texts)
