@@ -5,7 +5,7 @@ word length). For each language and source a quantile sketch (KLL) of each ratio
 built; sketches merge, so those of a language are the merged sketches of its sources.
 A document fails a rule when its ratio lies far outside the middle half of its own
 group: above the upper quartile by ``FENCE`` times the distance between the quartiles,
-or below the lower one for word length. Small groups borrow the limits of their
+or below the lower one for word length, which is compared on a log scale. Small groups borrow the limits of their
 language, and small languages those of the whole table.
 """
 
@@ -21,8 +21,9 @@ FENCE = 3.0
 LEAST_GROUP = 200
 SKETCH_SIZE = 200
 #: Each ratio with the least distance between quartiles to assume, so that a group of
-#: near-equal documents does not fail ordinary ones.
-SPREADS = {"symbol_share": 0.02, "capital_share": 0.06, "repeat_share": 0.07, "line_share": 0.15, "word_length": 1.5}
+#: near-equal documents does not fail ordinary ones. With these, every rule has values to
+#: reject that the ratio can take and the fixed rules let through. That of word length is on a log scale.
+SPREADS = {"symbol_share": 0.02, "capital_share": 0.06, "repeat_share": 0.04, "line_share": 0.15, "word_length": 0.2}
 
 
 def _once(value: Column, use) -> Column:
@@ -83,8 +84,12 @@ def group_limits(measured: DataFrame) -> DataFrame:
     def limits(sketches: DataFrame, name: str, *keys: str) -> DataFrame:
         def of(ratio: str) -> Column:
             low, high = (F.kll_sketch_get_quantile_double(ratio, F.lit(q)) for q in (0.25, 0.75))
+            if ratio == "word_length":
+                low, high = F.ln(low), F.ln(high)
             reach = FENCE * F.greatest(high - low, F.lit(SPREADS[ratio]))
-            return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(ratio)
+            ends = (low - reach, high + reach)
+            least, most = map(F.exp, ends) if ratio == "word_length" else ends
+            return F.struct(least.alias("low"), most.alias("high")).alias(ratio)
         return sketches.select(*keys, "n", F.struct(*map(of, SPREADS)).alias(name))
 
     own, of_lang, of_all = limits(by_source, "own", "lang", "source"), limits(merged("lang"), "of_lang", "lang"), limits(merged(), "of_all")

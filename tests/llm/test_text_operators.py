@@ -40,6 +40,24 @@ def test_quality_counts(odd_docs, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_each_adaptive_rule_rejects_a_document_of_its_own(spark):
+    # All texts are made up; each planted one breaks one rule.
+    pick = random.Random(3)
+    plain, phrase = invented_text(900, 56), "one quite ordinary little phrase"
+    planted = {
+        "symbol_share": plain.replace(" ", "# "),
+        "capital_share": plain.upper(),
+        "repeat_share": f"{phrase} {plain} {phrase}",
+        "line_share": "\n".join(f"{' '.join(f'word{pick.randrange(100)}' for _ in range(4))}\nagain" for _ in range(20)),
+        "word_length": " ".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(60)),
+    }
+    rows = [*enumerate(planted.values()), *((i, invented_text(i, 60)) for i in range(1000, 1300))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' lang", "'a' source")
+    got = {r["doc_id"]: (r["base_failed"], r["failed_rules"]) for r in judge_quality(docs).collect()}
+    assert [got[i] for i in range(5)] == [(False, [rule]) for rule in planted]
+    assert sum(bool(rules) for doc, (_, rules) in got.items() if doc >= 1000) < 10
+
+
 def test_near_duplicate_groups_equal_all_pairs(odd_docs, texts):
     sets = {}
     for doc, text in texts.items():
