@@ -123,3 +123,17 @@ def save_step(df: DataFrame) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, also where a few keys hold most of the rows.
+
+    ``table`` has each key once, and ``count`` says how many rows have it. A key with more
+    than a thousandth of all these rows is too much for one task; there are less than a
+    thousand such keys, so they travel to the rows. Both sides are read twice: save them first.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) * 1000 > total
+    frequent = F.broadcast(table.filter(often))
+    others = rows.join(F.broadcast(table.filter(often).select(key)), key, "left_anti").join(table.filter(~often), key)
+    return rows.join(frequent, key).unionByName(others)
