@@ -14,12 +14,13 @@ signatures are candidates; a candidate pair becomes a link only after comparing
 full sets. Links are found in two passes so that a bucket of n similar documents
 costs about n comparisons instead of n * n:
 
-1. each class is compared with its bucket's leader (another leader in each band), and
-   the links are merged into groups;
+1. the class of a bucket that comes first by a hash leads it. Each class is compared with
+   one leader, that of most of its buckets, and the links are merged into groups;
 2. every class that is still outside its bucket's largest group is compared with all
    classes of the bucket outside its own group. Pairs inside a group need no test, as
-   they are connected already, so no group differs from that of an all-pairs test. These
-   comparisons run block against block inside the tasks, and only links leave them.
+   they are connected already, so no group differs from that of an all-pairs test. Of
+   buckets with the same classes one is enough. These comparisons run block against block
+   inside the tasks, and only links leave them.
 
 With 50 bands of 6 positions a pair of similarity 0.8 shares no band with probability
 3e-7.
@@ -35,8 +36,11 @@ from tagpulse.llm.words import hash_words, mix, read_table, save_step, text_slic
 
 BANDS, ROWS = 50, 6
 POSITIONS = 307  # the first prime from BANDS * ROWS on
-BLOCK = 128
+#: Shingles of the classes that are compared as one block, on average.
+BLOCK_SHINGLES = 1 << 18
 COLUMNS = 4096
+#: So many ids travel to the texts (8 bytes each); if there are more, the texts are shuffled.
+MOST_CARRIED_IDS = 4_000_000
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -180,13 +184,30 @@ def _compare_blocks(similarity: float):
     return run
 
 
+def _split_buckets(grouped: DataFrame, tested: DataFrame) -> DataFrame:
+    """(bucket, largest, shingles) of the buckets with several groups, once for the same classes.
+
+    A bucket of two classes that are a pair of ``tested`` is done.
+    """
+    same = [F.bit_xor(F.xxhash64("rep", F.lit(seed))).alias(f"same{seed}") for seed in (1, 2)]
+    sizes = grouped.groupBy("bucket", "root").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("rep").alias("a"), F.max("rep").alias("b"), *same)
+    buckets = sizes.groupBy("bucket").agg(
+        F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"),
+        F.min("a").alias("a"), F.max("b").alias("b"), F.bit_xor("same1").alias("same1"), F.bit_xor("same2").alias("same2")).filter("groups > 1")
+    once = buckets.groupBy("same1", "same2", "n", "a", "b").agg(F.min(F.struct("bucket", "largest", "shingles")).alias("first"))
+    return once.join(tested.withColumn("n", F.lit(2).cast("long")), ["a", "b", "n"], "left_anti").select("first.*")
+
+
 def _links_across(split: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links of the classes outside their bucket's largest group, from (bucket, rep, root, largest, n)."""
-    block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("n") / BLOCK))
-    full = split.join(sets.select("rep", "shingles"), "rep").withColumn("block", block)
-    in_blocks = lambda rows, name: rows.groupBy("bucket", "block").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name)).drop("block")
-    pairs = in_blocks(full.filter("root != largest"), "outside").join(in_blocks(full, "members"), "bucket")
-    return pairs.select("outside", "members").mapInPandas(_compare_blocks(similarity), "a long, b long").distinct()
+    """Links of the classes outside their bucket's largest group, from (bucket, rep, root, largest, shingles)."""
+    block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("in_bucket") / BLOCK_SHINGLES))
+    full = split.withColumnRenamed("shingles", "in_bucket").join(sets.select("rep", "shingles"), "rep").withColumn("block", block)
+    in_blocks = lambda rows, name: rows.groupBy("bucket", "block").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name), F.first("largest").alias("largest")).drop("block")
+    fits = F.col("in_bucket") <= BLOCK_SHINGLES
+    small = in_blocks(full.filter(fits), "members").select(F.expr("filter(members, m -> m.root != largest)").alias("outside"), "members")
+    large = in_blocks(full.filter(~fits & (F.col("root") != F.col("largest"))), "outside").drop("largest").join(in_blocks(full.filter(~fits), "members"), "bucket")
+    return small.union(large.select("outside", "members")).mapInPandas(_compare_blocks(similarity), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -201,25 +222,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = save_step(texts.mapInPandas(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
     classes = save_step(described.filter("set_key is not null and doc_id is not null").groupBy("set_key")
-                        .agg(F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands")))
-    in_bands = classes.select("rep", F.explode("bands").alias("bucket"))
-    shared_buckets = in_bands.groupBy("bucket").agg(
-        F.count("*").alias("n"), F.min_by("rep", F.xxhash64("rep", "bucket")).alias("leader")).filter("n > 1").drop("n")
+                        .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands")))
+    in_bands = classes.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
+    shared_buckets = in_bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("rep", F.xxhash64("rep")).alias("leader")).filter("n > 1").drop("n")
     members = save_step(in_bands.join(shared_buckets, "bucket"))
 
     candidates = members.select("rep").distinct().join(classes.select("rep", "set_key"), "rep")
-    candidate_texts = texts.join(candidates.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    ids = save_step(candidates.select(F.col("rep").alias("doc_id")).distinct())
+    candidate_texts = texts.join(F.broadcast(ids) if ids.count() <= MOST_CARRIED_IDS else ids, "doc_id", "left_semi")
     sets = save_step(candidate_texts.mapInPandas(_collect_sets(shingle_words), "set_key binary, shingles array<long>")
                      .join(candidates, "set_key").groupBy("rep", "set_key").agg(F.first("shingles").alias("shingles")))
 
-    to_leader = members.filter("rep != leader").select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct()
+    led = members.filter("rep != leader").groupBy("rep", "leader").agg(F.count("*").alias("n")).groupBy("rep").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    to_leader = save_step(led.select(F.least("rep", "leader").alias("a"), F.greatest("rep", "leader").alias("b")).distinct())
     links = save_step(_verified(to_leader, sets, similarity))
     groups = connected_groups(links)
 
-    grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", F.coalesce("root", "rep").alias("root"))
-    sizes = grouped.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups")).filter("groups > 1 and n > 2")
-    more = save_step(_links_across(save_step(grouped.join(largest.drop("groups"), "bucket")), sets, similarity))
+    grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
+    split = save_step(grouped.drop("n_shingles").join(_split_buckets(grouped, to_leader), "bucket"))
+    more = save_step(_links_across(split, sets, similarity))
     if not more.isEmpty():
         groups = connected_groups(links.union(more))
 
