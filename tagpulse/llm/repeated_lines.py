@@ -38,11 +38,9 @@ def _line_key(line: str) -> bytes | None:
 
 def _list_lines(batches):
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            keys = {key for line in text.split("\n") if (key := _line_key(line))}
-            if keys:
-                both = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
-                yield pd.DataFrame({"line": both[:, 0], "more": both[:, 1], "doc_id": doc_id})
+        keys = [{key for line in text.split("\n") if (key := _line_key(line))} for text in batch["text"]]
+        both = np.frombuffer(b"".join(key for of_text in keys for key in of_text), np.int64).reshape(-1, 2)
+        yield pd.DataFrame({"line": both[:, 0], "more": both[:, 1], "doc_id": np.repeat(batch["doc_id"].to_numpy(), list(map(len, keys)))})
 
 
 def _references(docs: DataFrame) -> DataFrame:
