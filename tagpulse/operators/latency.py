@@ -11,7 +11,7 @@ so a question with many answers, or a row delivered many times, costs one
 joined row and never reaches a reducer whole.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse import schema as S
@@ -114,3 +114,42 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFra
     return (delays.groupBy(S.TAG)
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select(S.TAG, "n", F.col("_q")[0].alias("medianMs"), F.col("_q")[1].alias("p90Ms")))
+
+
+DAY_MS = 86_400_000
+
+
+def unanswered_wait_by_tag(questions: DataFrame, answers: DataFrame, until: Column) -> DataFrame:
+    """How long askers wait per tag, with questions that still wait counted as "longer than so far".
+
+    A wait ends with the first answer (see :func:`time_to_first_answer`); open ones have
+    lasted until ``until`` (epoch ms). The share still waiting after a time t is the product,
+    over all lengths up to t, of the share of those waiting so long that wait on (the
+    Kaplan-Meier estimate). ``medianWaitMs`` is where it falls to a half, null if it never
+    does; ``openAfterDay`` is the share after one day.
+
+    The lengths of a tag fall into at most some thousand classes, each about one percent
+    wide, so no task sorts all waits of a common tag.
+    """
+    asked = questions.groupBy(S.QID, S.TAG).agg(F.max(S.Q_TIMESTAMP).alias("_asked_ms"))
+    waits = asked.join(time_to_first_answer(questions, answers), [S.QID, S.TAG], "left")
+    lasted = waits.select(S.TAG, F.coalesce(S.TIME_MS, until - F.col("_asked_ms")).alias("ms"), F.col(S.TIME_MS).isNotNull().cast("bigint").alias("over"))
+    width = F.floor(F.log2(F.abs("ms") + F.lit(1)) * 64)
+    lengths = lasted.groupBy(S.TAG, F.when(F.col("ms") < 0, -width).otherwise(width).alias("class"), "ms").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("over").alias("over"))
+
+    up_from = Window.partitionBy(S.TAG, "class").orderBy("ms")
+    classes = lengths.groupBy(S.TAG, "class").agg(F.sum("n").alias("_in_class"))
+    longer = F.sum("_in_class").over(Window.partitionBy(S.TAG).orderBy(F.desc("class"))) - F.col("_in_class")
+    waiting = F.col("_longer") + F.sum("n").over(up_from.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    # Logarithms turn the product into sums; the share is 0 once nobody waits on.
+    at_risk = lengths.join(classes.select(S.TAG, "class", longer.alias("_longer")), [S.TAG, "class"]).withColumn("_waiting", waiting)
+    stay = at_risk.withColumn("_stay", F.when(F.col("over") == F.col("_waiting"), F.lit(float("-inf"))).otherwise(F.log(1 - F.col("over") / F.col("_waiting"))))
+    of_class = stay.groupBy(S.TAG, "class").agg(F.sum("_stay").alias("_of_class"))
+    earlier = F.coalesce(F.sum("_of_class").over(Window.partitionBy(S.TAG).orderBy("class").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    share = F.exp(F.col("_earlier") + F.sum("_stay").over(up_from.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    shares = stay.join(of_class.select(S.TAG, "class", earlier.alias("_earlier")), [S.TAG, "class"]).withColumn("_share", share)
+    return shares.groupBy(S.TAG).agg(
+        F.sum("n").alias(S.QUESTION_COUNT), (F.sum("n") - F.sum("over")).alias("openCount"),
+        F.min(F.when((F.col("over") > 0) & (F.col("_share") <= 0.5 + 1e-9), F.col("ms"))).alias("medianWaitMs"),
+        F.exp(F.coalesce(F.sum(F.when(F.col("ms") <= DAY_MS, F.col("_stay"))), F.lit(0.0))).alias("openAfterDay"))

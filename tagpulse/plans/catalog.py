@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse import schema as S
+from tagpulse.functions.time import epoch_millis
 from tagpulse.operators import activity, community, latency, quality, related, trends
+from tagpulse.operators.answerer_rank import answerer_rank as _answerer_rank, helps
+from tagpulse.plans.delivery_refresh import take_deliveries
 from tagpulse.plans.export import read_csv, write_single_csv
 from tagpulse.plans.ingest_job import ingest_dump
 from tagpulse.plans.reports import run_trend_reports
@@ -413,3 +416,22 @@ def related_tags(spark, data_dir):
 def answerer_retention(spark, data_dir):
     """How many of each month's new answerers answer in later months."""
     return community.answerer_retention(_answers(spark, data_dir))
+
+
+def answerer_rank(spark, data_dir):
+    """The site's experts, ranked by whom they help."""
+    return _answerer_rank(helps(*_posts(spark, data_dir)))
+
+
+def unanswered_wait_by_tag(spark, data_dir):
+    """How long askers in each tag wait, counting the questions that still have no answer."""
+    latest = [posts.agg(F.max(epoch_millis(F.col("creation_date"), posts.schema["creation_date"].dataType))).scalar() for posts in _posts(spark, data_dir)]
+    return latency.unanswered_wait_by_tag(_questions(spark, data_dir), _answers(spark, data_dir), F.greatest(*latest))
+
+
+def delivery_refresh_job(spark, data_dir):
+    """Monthly tag statistics kept current while question deliveries come in: the first, then all others."""
+    rows, folder = read_table(spark, data_dir, "question_deliveries"), scratch_path(spark, "refreshed")
+    first = F.col("delivery") == rows.agg(F.min("delivery")).scalar()
+    take_deliveries(spark, rows.filter(first), folder)
+    return take_deliveries(spark, rows.filter(~first), folder)

@@ -22,12 +22,17 @@ TABLES = ["questions", "answers", "rejects"]
 COUNTS = "counts"
 
 
+def new_load(out_dir: str) -> str:
+    """A new folder under ``out_dir`` that sorts after all earlier loads."""
+    return f"{out_dir.rstrip('/')}/load-{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
 def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write a load of ``questions``, ``answers`` and ``rejects`` tables under ``out_dir``.
 
     Returns ``name, rows`` of the tables written.
     """
-    load = f"{out_dir.rstrip('/')}/load-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    load = new_load(out_dir)
     classified = dump.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, rows in zip(TABLES, (dump.questions_of, dump.answers_of, dump.rejects_of)):
@@ -39,12 +44,12 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFram
     return spark.read.parquet(f"{load}/{COUNTS}")
 
 
-def newest_load(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the newest complete load under ``out_dir``."""
+def newest_load(spark: SparkSession, out_dir: str, last: str = COUNTS) -> str:
+    """The folder of the newest complete load under ``out_dir``: one with its ``last`` table."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     loads = sorted(str(f.getPath()) for f in files.listStatus(root) if f.getPath().getName().startswith("load-"))
-    complete = next((path for path in reversed(loads) if path_exists(spark, f"{path}/{COUNTS}/_SUCCESS")), None)
+    complete = next((path for path in reversed(loads) if path_exists(spark, f"{path}/{last}/_SUCCESS")), None)
     if complete is None:
         raise FileNotFoundError(f"no complete load under {out_dir}")
     return complete

@@ -22,10 +22,12 @@ QUESTION_TAG_ROW_COLUMNS = [
 
 # Declared schemas of the loaded tables: reading with them skips footer-based
 # schema inference, which over many files is a job of its own.
+_QUESTION_COLUMNS = ("qid bigint, title string, tags string, creation_date timestamp_ntz, "
+                     "view_count bigint, answer_count bigint, accepted_answer_id bigint, "
+                     "owner_user_id bigint, score int")
 TABLE_SCHEMAS = {
-    "question_posts": ("qid bigint, title string, tags string, creation_date timestamp_ntz, "
-                       "view_count bigint, answer_count bigint, accepted_answer_id bigint, "
-                       "owner_user_id bigint, score int"),
+    "question_posts": _QUESTION_COLUMNS,
+    "question_deliveries": f"arrival bigint, delivery bigint, {_QUESTION_COLUMNS}",
     "answer_posts": "aid bigint, parent_id bigint, creation_date timestamp_ntz, owner_user_id bigint, score int",
     "post_xml": "value string",
 }

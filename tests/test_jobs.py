@@ -116,8 +116,13 @@ def test_multi_file_reports_read_back_in_order(spark, data_root, scratch):
     questions = questions_from_posts(read_table(spark, folder, "question_posts"))
     answers = answers_from_posts(read_table(spark, folder, "answer_posts"))
     out = os.path.join(scratch, "reports")
-    counts = {r.report: r.rows for r in
-              run_trend_reports(spark, questions, answers, out, top_n=5, single_file=False).collect()}
+    # Small reports are merged into one file unless their parts are kept apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = {r.report: r.rows for r in
+                  run_trend_reports(spark, questions, answers, out, top_n=5, single_file=False).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     board = catalog.tag_stats(spark, folder)
     assert counts["allStatsByTag"] == board.count()
     parts = sorted(glob.glob(os.path.join(out, "allStatsByTag", "part-*.csv")))
