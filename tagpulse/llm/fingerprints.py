@@ -82,19 +82,20 @@ def likeness(one: Column, other: Column) -> Column:
 def with_next(rows: DataFrame, column: str) -> DataFrame:
     """Add ``next``: the value of ``column`` in the row with the next larger doc_id.
 
-    The row after the last is the first. Rows are dealt into ranges of ids, and the
-    first rows of each range also go to the range before it, so no task sees more than
-    one range. Rows without an id count as the smallest; rows with equal ids follow
-    each other in the order of the column.
+    The row after the last is the first. Rows are dealt into ranges of ids, which begin at
+    the smallest id and at ids chosen by a hash, and the first rows of each range also go
+    to the range before it, so no task sees more than one range. Rows without an id count
+    as the smallest; rows with equal ids follow each other in the order of the column.
     """
-    starts = sorted(set(map(int, rows.approxQuantile("doc_id", [k / RANGES for k in range(RANGES)], 1 / (4 * RANGES)))))
+    rows = rows.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    parts = rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(RANGES)).alias("part")).agg(F.min("key").alias("least"), F.min_by("key", F.xxhash64("key", F.lit(1))).alias("some")).collect()
+    starts = sorted({min((part["least"] for part in parts), default=0), *(part["some"] for part in parts)})
     bounds = F.array(*map(F.lit, starts)).cast("array<bigint>")
-    own = F.greatest(F.lit(1), F.size(F.filter(bounds, lambda bound: bound <= F.col("doc_id"))))
-    ranged = rows.withColumns({"range": own, "guard": F.lit(False)})
-    guards = ranged.filter(F.col("doc_id").isin(starts)).withColumns({
+    ranged = rows.withColumns({"range": F.size(F.filter(bounds, lambda bound: bound <= F.col("key"))), "guard": F.lit(False)})
+    guards = ranged.filter(F.col("key").isin(starts)).withColumns({
         "range": F.when(F.col("range") == 1, len(starts)).otherwise(F.col("range") - 1), "guard": F.lit(True)})
-    ordered = Window.partitionBy("range").orderBy("guard", "doc_id", column)
-    return ranged.union(guards).withColumn("next", F.lead(column).over(ordered)).filter("not guard").drop("range", "guard")
+    ordered = Window.partitionBy("range").orderBy("guard", "key", column)
+    return ranged.union(guards).withColumn("next", F.lead(column).over(ordered)).filter("not guard").drop("range", "guard", "key")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
