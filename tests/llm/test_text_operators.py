@@ -6,8 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
 from tagpulse.llm.fingerprints import fingerprint_edits
-from tagpulse.llm.language_model import score_texts
+from tagpulse.llm.language_model import CARRIED_WORDS, CLASSES, CODE_BITS, OWN_CLASS, CarriedWords, pair_log_ratios, score_texts
 from tagpulse.llm.near_duplicates import near_duplicate_groups
 from tagpulse.llm.quality_rules import judge_quality
 from tagpulse.llm.repeated_passages import remove_repeated_passages
@@ -117,6 +121,15 @@ def test_fingerprints(odd_docs, texts):
     assert rows[0]["fingerprint"] == rows[1]["fingerprint"] and rows[0]["near_next"] == 1.0
 
 
+def test_edits_follow_large_ids(spark):
+    first = 2 ** 60 + 1
+    made = {first + i: f"{i:04d} {invented_text(i, 8)}" for i in range(600)}
+    rows = {r["doc_id"]: r["edited_sha256"] for r in fingerprint_edits(spark.createDataFrame(list(made.items()), "doc_id long, text string")).collect()}
+    for doc, text in made.items():
+        n, following = len(text) // 4, made.get(doc + 1, made[first])
+        assert rows[doc] == hashlib.sha256((text[:len(text) - n] + following[:n]).encode()).hexdigest()
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     pick = random.Random(4)
     topics = [[f"word{pick.randrange(3000)}" for _ in range(80)] for _ in range(100)]
@@ -129,9 +142,37 @@ def test_language_model_counts(odd_docs, texts):
     training = {doc: text for doc, text in texts.items() if doc % 3}
     seen = Counter(w for text in training.values() for w in [*split(lower(text)), None])
     total = sum(seen.values())
-    rows = {r["doc_id"]: r for r in score_texts(odd_docs, odd_docs.filter("doc_id % 3 != 0")).collect()}
+    rows = {r["doc_id"]: r for r in score_texts(odd_docs, F.col("doc_id") % 3 != 0).collect()}
     for doc, text in texts.items():
         tokens = [*split(lower(text)), None]
         assert (rows[doc]["n_tokens"], rows[doc]["n_known"], rows[doc]["train_tokens"]) == (len(tokens), sum(t in seen for t in tokens), total)
         assert math.isclose(rows[doc]["base_score"], sum(math.log10((seen[t] + 1) / (total + len(seen) + 1)) for t in tokens), rel_tol=1e-9)
     assert sum(r["score"] for r in rows.values()) > sum(r["base_score"] for r in rows.values())
+
+
+def test_rare_context_words_matter(spark):
+    # Made-up prose with rare names; two texts differ only in the order of two names.
+    pick = random.Random(11)
+    names = [f"Name{i}{end}" for i in range(60) for end in ("an", "o")]
+    prose = [" ".join(w for word in invented_text(s, 80).split() for w in (word, *pick.choices(names, k=pick.randrange(2)))) for s in range(300, 380)]
+    swapped = ["stone name1o name2an river", "stone name2an name1o river"]
+    docs = spark.createDataFrame([*enumerate(prose), *enumerate(swapped, 1000)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert got[1000] != got[1001]
+    assert all(math.isfinite(score) and score < 0 for score in got.values())
+
+
+def test_pairs_leave_each_class_its_probability():
+    pick = np.random.default_rng(2)
+    words = pd.DataFrame({"word": pick.integers(-2 ** 62, 2 ** 62, 400), "n": np.arange(400, 0, -1), "ending": pick.integers(0, 32, 400)})
+    carried, shared = CarriedWords(words), words.iloc[OWN_CLASS:]
+    sizes = np.log10(np.bincount(OWN_CLASS + shared["ending"], shared["n"] + 1, CLASSES) + 1)
+    place, _ = carried.find(shared["word"].to_numpy(np.int64).view(np.uint64))
+    context = np.uint64(77 << CODE_BITS)
+    seen = context | pick.choice(place, 500).astype(np.uint64)
+    unseen_word = context | np.arange(CARRIED_WORDS + OWN_CLASS, CARRIED_WORDS + CLASSES).astype(np.uint64)
+    asked = np.concatenate((context | place.astype(np.uint64), unseen_word))
+    ratios = pair_log_ratios(np.concatenate((seen, asked)), np.arange(500 + len(asked)) < 500, carried, sizes)[500:]
+    classes = np.concatenate((carried.classes[place], np.arange(OWN_CLASS, CLASSES)))
+    plain = np.concatenate((carried.counts[place] + 1, np.ones(CLASSES - OWN_CLASS))) / 10 ** sizes[classes]
+    assert np.allclose(np.bincount(classes, plain * 10 ** ratios)[OWN_CLASS:], 1) and ratios.std() > 0.1
