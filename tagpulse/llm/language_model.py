@@ -35,8 +35,8 @@ STEPS = 12
 RATE = 0.67
 CARRIED_WORDS = 1 << 16
 DISCOUNT, PRIOR = 0.75, 1.0
-#: Pairs of neighbouring words that one task counts and scores, on average.
-SHARE_PAIRS = 1 << 21
+#: Tokens for each share of the pairs, and the least number of shares, which keeps small clusters busy.
+SHARE_TOKENS, LEAST_SHARES = 1 << 21, 64
 CODE_BITS, SHARED_BITS = 17, 5
 HELD_OUT, PARTS = 2, 7
 END = np.uint64(0x656E64)
@@ -249,7 +249,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
     of_rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("of_rare"))
 
-    shares = 8 + totals["tokens"] // SHARE_PAIRS
+    shares = max(LEAST_SHARES, totals["tokens"] // SHARE_TOKENS)
     pairs = keyed.select("text", "text_key", "learn").mapInPandas(list_pairs(carried, shares), "share long, text_keys array<long>, learn array<boolean>, counts array<int>, pairs binary")
     sums = pairs.groupBy("share").applyInPandas(score_pairs, "text_key long, of_pairs double").groupBy("text_key").agg(F.sum("of_pairs").alias("of_pairs"))
     # Copies of a text have the same pairs, whose sums lie together under the text's key.
