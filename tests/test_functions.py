@@ -65,13 +65,13 @@ def test_epoch_millis_ignores_session_zone(spark):
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
     # Includes a wall-clock time that falls in a daylight-saving gap of the
     # session zone, a summer-time date, and an instant just before 1970.
-    values = [datetime.datetime(2014, 5, 13, 23, 58, 30, 457000), datetime.datetime(2015, 1, 13, 23, 58, 30, 457000),
+    values = [datetime.datetime(2011, 7, 2, 6, 15, 42, 308000), datetime.datetime(2019, 2, 27, 17, 4, 9, 81000),
               datetime.datetime(2018, 11, 4, 0, 30, 1, 999000), datetime.datetime(1969, 12, 31, 23, 59, 59, 1000)]
     df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
     got = [r[0] for r in df.select(epoch_millis(F.col("ts"), df.schema["ts"].dataType)).collect()]
     utc = datetime.timezone.utc
     assert got == [int(v.replace(tzinfo=utc).timestamp() * 1000) for v in values]
-    assert got[0] == 1400025510457
+    assert got[0] == 1309587342308
 
 
 def test_month_bucket_at_month_edges_ignores_session_zone(spark):

@@ -31,9 +31,9 @@ def _answers(spark, *values):
 
 
 def test_other_post_types_give_no_rows(spark):
-    other = QUESTION.replace('PostTypeId="1"', 'PostTypeId="11"')
+    other = QUESTION.replace('PostTypeId="1"', 'PostTypeId="3"')
     assert _questions(spark, other) == []
-    assert _questions(spark, QUESTION.replace('PostTypeId="1"', 'PostTypeId="5"')) == []
+    assert _questions(spark, QUESTION.replace('PostTypeId="1"', 'PostTypeId="7"')) == []
     assert dump.rejected_rows(_lines(spark, other)).count() == 0
 
 
