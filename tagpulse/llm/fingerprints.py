@@ -21,6 +21,8 @@ SLOT_BITS = 20
 LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 LEAST_TERMS = 4
 RANGES = 256
+#: Ids chosen for each range; one of so many begins it, which makes the ranges even.
+IDS_A_RANGE = 16
 
 
 def _once(value: Column, use) -> Column:
@@ -88,8 +90,8 @@ def with_next(rows: DataFrame, column: str) -> DataFrame:
     as the smallest; rows with equal ids follow each other in the order of the column.
     """
     rows = rows.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63))))
-    parts = rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(RANGES)).alias("part")).agg(F.min("key").alias("least"), F.min_by("key", F.xxhash64("key", F.lit(1))).alias("some")).collect()
-    starts = sorted({min((part["least"] for part in parts), default=0), *(part["some"] for part in parts)})
+    parts = rows.groupBy(F.pmod(F.xxhash64("key"), F.lit(RANGES * IDS_A_RANGE)).alias("part")).agg(F.min("key").alias("least"), F.min_by("key", F.xxhash64("key", F.lit(1))).alias("some")).collect()
+    starts = sorted({min((part["least"] for part in parts), default=0), *sorted(part["some"] for part in parts)[::IDS_A_RANGE]})
     bounds = F.array(*map(F.lit, starts)).cast("array<bigint>")
     ranged = rows.withColumns({"range": F.size(F.filter(bounds, lambda bound: bound <= F.col("key"))), "guard": F.lit(False)})
     guards = ranged.filter(F.col("key").isin(starts)).withColumns({
