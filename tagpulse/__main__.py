@@ -6,6 +6,7 @@
     python -m tagpulse reports --ingested tables/ --out reports/
     python -m tagpulse export  --tables warehouse/ --out leaderboard/ [--overwrite]
     python -m tagpulse stream  --source incoming/ --out live/ --checkpoint cp/ [--once]
+    python -m tagpulse compact --out live/
 
 ``--dump`` is a posts.xml file or folder (``--dump-format parquet`` for lines
 stored as a ``value`` column); ``--tables`` is a folder holding the parquet
@@ -13,6 +14,7 @@ tables ``question_posts`` and ``answer_posts``; ``--ingested`` is the output
 folder of an earlier ``ingest`` run. ``stream`` keeps ``live/tables`` (questions,
 answers, rejects) and ``live/stats`` (monthly statistics) current while dump
 files arrive in ``incoming/``; ``--once`` processes what has arrived and stops.
+``compact`` brings the small files of these tables into few large ones.
 The session comes from
 spark-submit or, when run directly, a local one.
 """
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schema as S
 from tagpulse.operators import activity, trends
+from tagpulse.plans.compact_job import compact_streamed_tables
 from tagpulse.plans.export import write_single_csv
 from tagpulse.plans.ingest_job import ingest_dump, read_ingested
 from tagpulse.plans.reports import run_trend_reports
@@ -38,7 +41,7 @@ from tagpulse.streaming.stats import current_tag_month_stats, start_tag_month_st
 def _parser():
     parser = argparse.ArgumentParser(prog="tagpulse", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("ingest", "reports", "export", "stream"):
+    for name in ("ingest", "reports", "export", "stream", "compact"):
         p = sub.add_parser(name)
         p.add_argument("--dump")
         p.add_argument("--dump-format", default="text")
@@ -73,6 +76,8 @@ def _stream(spark, args):
                 query.stop()
             raise failed
         spark.streams.resetTerminated()
+    if failed := next(filter(None, (query.exception() for query in queries)), None):
+        raise failed
 
 
 def main(argv=None):
@@ -99,6 +104,8 @@ def main(argv=None):
     elif args.command == "stream":
         _stream(spark, args)
         result = current_tag_month_stats(spark, f"{args.out.rstrip('/')}/stats").orderBy(S.TAG, S.MONTH)
+    elif args.command == "compact":
+        result = compact_streamed_tables(spark, f"{args.out.rstrip('/')}/tables", f"{args.out.rstrip('/')}/stats")
     else:
         questions = questions_from_posts(read_table(spark, args.tables, "question_posts"))
         board = trends.tag_stats(activity.tag_month_stats(questions))

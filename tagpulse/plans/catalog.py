@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tagpulse import schema as S
 from tagpulse.functions.time import epoch_millis
-from tagpulse.operators import activity, community, latency, quality, related, trends
+from tagpulse.operators import activity, community, forecast, latency, quality, related, trends
 from tagpulse.operators.answerer_rank import answerer_rank as _answerer_rank, helps
 from tagpulse.plans.delivery_refresh import take_deliveries
 from tagpulse.plans.export import read_csv, write_single_csv
@@ -408,6 +408,11 @@ def tag_trend_direction(spark, data_dir):
     return trends.tag_trend_direction(tag_month_stats_filled(spark, data_dir))
 
 
+def tag_forecast(spark, data_dir):
+    """Each tag's expected questions in the last known year and in the coming one."""
+    return forecast.tag_forecast(activity.tag_month_stats(_questions(spark, data_dir)))
+
+
 def related_tags(spark, data_dir):
     """Pairs of tags on the same questions, and how strongly they overlap."""
     return related.related_tags(_questions(spark, data_dir))

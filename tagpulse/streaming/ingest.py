@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import schema as S
-from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
+from tagpulse.streaming.compaction import compact_batches, read_batches
 
 TABLE_SCHEMAS = {
     "questions": S.QUESTION_SCHEMA,
     "answers": S.ANSWER_SCHEMA,
-    "rejects": "value string, reason string",
+    "rejects": T.StructType().add("value", "string").add("reason", "string"),
 }
 
 
@@ -72,13 +72,10 @@ def start_dump_ingest(lines: DataFrame, tables_dir: str, checkpoint_dir: str,
 
 def read_ingested_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Current rows of the streamed table ``name`` (questions, answers or rejects)."""
-    schema = TABLE_SCHEMAS[name]
-    if isinstance(schema, str):
-        schema = schema + ", batch_id bigint"
-    else:
-        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    path = f"{tables_dir.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
-        # No batch has written this table yet.
-        return spark.createDataFrame([], schema).drop("batch_id")
-    return spark.read.schema(schema).parquet(path).drop("batch_id")
+    return read_batches(spark, f"{tables_dir.rstrip('/')}/{name}", TABLE_SCHEMAS[name]).drop("batch_id")
+
+
+def compact_ingested_tables(spark: SparkSession, tables_dir: str) -> None:
+    """Bring the small files of the three streamed tables into few large ones."""
+    for name, schema in TABLE_SCHEMAS.items():
+        compact_batches(spark, f"{tables_dir.rstrip('/')}/{name}", schema)

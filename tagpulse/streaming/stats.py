@@ -9,16 +9,17 @@ changelog table; the current table is each key's row from its latest batch.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagpulse import schema as S
 from tagpulse.operators.activity import tag_month_stats
-from tagpulse.plans.export import path_exists
 from tagpulse.sources import dump
+from tagpulse.streaming.compaction import compact_batches, read_batches
 from tagpulse.streaming.ingest import write_batch_partition
 
-CHANGELOG_SCHEMA = ", ".join(
-    [f"{S.TAG} string", f"{S.MONTH} string"] + [f"{m} bigint" for m in S.MEASURES] + ["batch_id bigint"])
+CHANGELOG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in (S.TAG, S.MONTH)]
+                                + [T.StructField(name, T.LongType()) for name in S.MEASURES])
 
 
 def start_tag_month_stats(lines: DataFrame, table_dir: str, checkpoint_dir: str,
@@ -40,13 +41,17 @@ def start_tag_month_stats(lines: DataFrame, table_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
+def _latest(changes: DataFrame) -> DataFrame:
+    """For each (tag, month), its row from the latest batch."""
+    latest = changes.groupBy(S.TAG, S.MONTH).agg(F.max(F.struct("batch_id", *S.MEASURES)).alias("_row"))
+    return latest.select(S.TAG, S.MONTH, *[F.col(f"_row.{m}").alias(m) for m in [*S.MEASURES, "batch_id"]])
+
+
 def current_tag_month_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current statistics: for each (tag, month), its row from the latest batch."""
-    if path_exists(spark, table_dir):
-        changes = spark.read.schema(CHANGELOG_SCHEMA).parquet(table_dir)
-    else:
-        # No batch has written the table yet.
-        changes = spark.createDataFrame([], CHANGELOG_SCHEMA)
-    latest = changes.groupBy(S.TAG, S.MONTH).agg(
-        F.max_by(F.struct(*S.MEASURES), F.col("batch_id")).alias("_row"))
-    return latest.select(S.TAG, S.MONTH, *[F.col(f"_row.{m}").alias(m) for m in S.MEASURES])
+    return _latest(read_batches(spark, table_dir, CHANGELOG_SCHEMA)).drop("batch_id")
+
+
+def compact_tag_month_stats(spark: SparkSession, table_dir: str) -> None:
+    """Bring the changelog into few large files, without the rows that later ones replace."""
+    compact_batches(spark, table_dir, CHANGELOG_SCHEMA, reduce=_latest)
