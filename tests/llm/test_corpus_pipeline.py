@@ -39,3 +39,13 @@ def test_packed_sequences_follow_the_source_weights(spark):
 
     assert share_of_a_in_first_third({"a": 0.9, "b": 0.1}) > 0.7
     assert share_of_a_in_first_third({"a": 0.1, "b": 0.9}) < 0.3
+
+
+def test_stages_take_tables_with_clashing_columns(spark):
+    rows = [(1, invented_text(60, 60), "a"), (2, invented_text(60, 60), "b"), (3, invented_text(61, 60), "a"), (4, None, None)]
+    names = ("row", "turn", "place", "run", "elsewhere", "component_id", "block", "size", "part", "key", "start", "length", "before", "kept")
+    docs = documents(spark, rows).selectExpr("*", *(f"array('made up') AS {name}" for name in names))
+    for stage, want in ((corpus_pipeline.drop_near_duplicates, [1, 3, 4]), (corpus_pipeline.drop_repeated_passages, [1, 2, 3, 4]),
+                        (corpus_pipeline.order_by_mix, [1, 2, 3, 4]), (corpus_pipeline.pack, [1, 2, 3, 4])):
+        got = stage(spark, docs, "").collect()
+        assert sorted(r["doc_id"] for r in got) == want
