@@ -42,6 +42,7 @@ def test_stream_once_over_text_arrivals(spark, data_root, scratch):
             fh.write("".join(line + "\n" for line in part))
     live, cp = os.path.join(scratch, "live"), os.path.join(scratch, "cp")
     _run("stream", "--source", incoming, "--out", live, "--checkpoint", cp, "--once")
+    assert "filesAfter" in _run("compact", "--out", live)
     from tagpulse.sources import dump
     from tagpulse.streaming.ingest import read_ingested_table
     frame = spark.createDataFrame([(v,) for v in lines], "value string")
