@@ -20,10 +20,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tagpulse.llm.words import Words, find_words, mix, read_table, text_slices
+from tagpulse.llm.words import Words, find_words, mix, read_table, save_step, text_slices
 
 SPAN_WORDS = 20
 LEAST_SENTENCES = 2
+#: Over how many join keys the places of a very frequent run are dealt.
+DEALS = 1000
 #: The longest run in sentences: each has half a word at least.
 _MOST_SENTENCES = 2 * SPAN_WORDS + LEAST_SENTENCES
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -121,42 +123,59 @@ def _list_runs(batches):
             yield pd.DataFrame({"run": hashes.view(np.int64), "doc_id": batch["doc_id"].to_numpy()[start:end][owner]})
 
 
-def _without(text: bytes, cuts: np.ndarray, removed: np.ndarray) -> str:
+def _without(text: np.ndarray, cuts: np.ndarray, removed: np.ndarray) -> str:
     """The text without the pieces marked in ``removed``; piece k lies between cuts k and k + 1."""
     edges = np.flatnonzero(np.diff(np.concatenate(([True], removed, [True]))))
-    return b"".join(text[cuts[a]:cuts[b]] for a, b in edges.reshape(-1, 2)).decode()
+    return b"".join(text[cuts[a]:cuts[b]].tobytes() for a, b in edges.reshape(-1, 2)).decode()
 
 
-def _cleaned(text: str, elsewhere) -> tuple[str, int, int]:
-    """The text without its repeated sentences, its number of sentences and of those removed."""
-    words = find_units([text])
+def _clean(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:
+    """The texts without their repeated sentences, their numbers of sentences and of those removed."""
+    words = find_units(texts)
     begins, hashes, first, last = sentence_runs(words)
-    again = np.ones(len(hashes), bool)
-    again[np.unique(hashes, return_index=True)[1]] = False
-    if elsewhere is not None:
-        again |= np.isin(hashes.view(np.int64), elsewhere)
-    depth = np.zeros(len(begins) + 1, np.int64)
-    np.add.at(depth, first[again], 1)
-    np.add.at(depth, last[again] + 1, -1)
+    owner = np.searchsorted(np.cumsum(words.counts), begins, side="right")
+    # Runs count as equal within a text only, so each text shifts its hashes by an amount of its own.
+    shift = mix(np.arange(1, len(texts) + 1))
+    keys = hashes + shift[owner[first]]
+    again = np.ones(len(keys), bool)
+    again[np.unique(keys, return_index=True)[1]] = False
+    held = [np.asarray(runs, np.int64).view(np.uint64) + shift[i] for i, runs in enumerate(elsewhere) if runs is not None]
+    if held:
+        again |= np.isin(keys, np.concatenate(held))
+    depth = np.bincount(first[again], minlength=len(begins) + 1) - np.bincount(last[again] + 1, minlength=len(begins) + 1)
     removed = np.cumsum(depth)[:-1] > 0
-    if removed.any():
-        cuts = np.concatenate(([0], words.starts[begins[1:]], [words.text_starts[1] - 1]))
-        text = _without(words.text.tobytes(), cuts, removed)
-    return text, len(begins), int(removed.sum())
+    n_sentences, n_removed = (np.bincount(some, minlength=len(texts)) for some in (owner, owner[removed]))
+    ends, cleaned = np.cumsum(n_sentences), list(texts)
+    for i in np.flatnonzero(n_removed):
+        own = slice(ends[i] - n_sentences[i], ends[i])
+        cuts = np.concatenate(([words.text_starts[i]], words.starts[begins[own][1:]], [words.text_starts[i + 1] - 1]))
+        cleaned[i] = _without(words.text, cuts, removed[own])
+    return pd.DataFrame({"text": cleaned, "n_sentences": n_sentences, "n_removed": n_removed})
 
 
 @F.pandas_udf(T.StructType().add("text", "string").add("n_sentences", "long").add("n_removed", "long"))
 def clean_text(texts: pd.Series, elsewhere: pd.Series) -> pd.DataFrame:
     """Texts without repeated passages, from them and the runs that earlier documents hold."""
-    return pd.DataFrame([_cleaned(*pair) for pair in zip(texts, elsewhere)], columns=["text", "n_sentences", "n_removed"])
+    slices = [_clean(texts.iloc[start:end], elsewhere.iloc[start:end]) for start, end in text_slices(texts.to_numpy())]
+    return pd.concat(slices, ignore_index=True) if slices else _clean(texts, elsewhere)
 
 
 def runs_held_earlier(docs: DataFrame) -> DataFrame:
-    """(doc_id, elsewhere): the runs of each document that one with a smaller id holds too."""
+    """(doc_id, elsewhere): the runs of each document that one with a smaller id holds too.
+
+    A run with more than a thousandth of all shared ones' places would keep one task busy
+    with them, so its places are dealt over many; there are less than a thousand such runs.
+    """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = texts.mapInPandas(_list_runs, "run long, doc_id long")
-    shared = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest")).filter("keeper < latest").select("run", "keeper")
-    return runs.join(shared, "run").filter("doc_id > keeper").groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere"))
+    counted = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("latest"), F.count("*").alias("n"))
+    shared = save_step(counted.filter("keeper < latest").select("run", "keeper", "n"))
+    total = shared.agg(F.sum("n")).first()[0] or 0
+    often = F.col("run").isin([row["run"] for row in shared.filter(F.col("n") * 1000 > total).select("run").collect()])
+    deals = F.explode(F.when(often, F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0))))
+    dealt = runs.withColumn("deal", F.when(often, F.pmod(F.xxhash64("doc_id"), F.lit(DEALS)).cast("int")).otherwise(0))
+    later = dealt.join(shared.select("run", "keeper", deals.alias("deal")), ["run", "deal"]).filter("doc_id > keeper")
+    return later.groupBy("doc_id").agg(F.collect_set("run").alias("elsewhere"))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:

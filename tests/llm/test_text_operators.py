@@ -14,7 +14,7 @@ from tagpulse.llm.fingerprints import fingerprint_edits
 from tagpulse.llm.language_model import CARRIED_WORDS, CLASSES, CODE_BITS, OWN_CLASS, CarriedWords, pair_log_ratios, score_texts
 from tagpulse.llm.near_duplicates import near_duplicate_groups
 from tagpulse.llm.quality_rules import judge_quality
-from tagpulse.llm.repeated_passages import remove_repeated_passages
+from tagpulse.llm.repeated_passages import find_units, remove_repeated_passages, sentence_runs
 
 from tests.llm.conftest import invented_text
 
@@ -89,6 +89,30 @@ def test_repeated_passage_stays_once(spark):
     assert got[2]["text"] == "half a sentence and the rest"
 
 
+def test_repeated_passages_equal_a_plain_search(spark):
+    # Made-up prose; one passage is in most documents, others in two or twice in one.
+    common, rare = invented_text(70, 50), [invented_text(s, 50) for s in range(71, 81)]
+    rows = []
+    for i in range(300):
+        own = invented_text(1000 + i, 30)
+        rows.append((i, f"{own} {common}" if i % 3 else f"{own} {rare[i % 10]} {rare[i % 10] if i % 2 else ''}"))
+    rows += [(300, None), (301, ""), (302, " \n")]
+    first_run, want = {}, {}
+    for doc, text in rows:
+        words = find_units([text])
+        begins, hashes, first, last = sentence_runs(words)
+        gone = set()
+        for run, a, b in zip(hashes.tolist(), first.tolist(), last.tolist()):
+            if first_run.setdefault(run, (doc, a)) != (doc, a):
+                gone.update(range(a, b + 1))
+        cuts = [0, *words.starts[begins[1:]].tolist(), len((text or "").encode())]
+        kept = b"".join((text or "").encode()[cuts[k]:cuts[k + 1]] for k in range(len(cuts) - 1) if k not in gone).decode()
+        want[doc] = (kept if text is not None else None, len(begins), len(gone))
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: tuple(r)[1:] for r in got} == want
+    assert sum(n for _, _, n in want.values()) > 800
+
+
 def test_repeated_passages_without_sentence_marks(spark):
     # Made-up lower-case chat, and made-up strings of Chinese characters.
     pick = random.Random(8)
