@@ -10,8 +10,9 @@ moment, however long the corpus is: dues follow from the exact weights.
 When a source runs out, the others share its turns by their weights and keep what they
 are owed; from then on they stay within two blocks of their shares among themselves.
 
-The turns are dealt one after the other before the documents are placed. That takes
-a few microseconds and some tens of bytes for every block.
+The turns are dealt one after the other before the documents are placed. Blocks grow
+with a very large corpus, so that there are never more than about ``MOST_TURNS`` of them
+and dealing takes seconds and some hundred megabytes at any size.
 """
 
 import heapq
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tagpulse.llm.words import read_table, save_step
 
 BLOCK_CHARS = 100_000
+MOST_TURNS = 2_000_000
 TEMPERATURE = 0.5
 PARTS = 1024
 #: Bits after the point of what a source has been owed when another one runs out.
@@ -73,7 +75,7 @@ def deal_turns(weights: list[float], blocks: list[int]) -> array:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS,
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), most_turns: int = MOST_TURNS) -> DataFrame:
     """(doc_id, source, block, turn, place): each document's place in the mixed corpus.
 
     Reading documents by turn, then place, gives the mix. ``weights`` names target
@@ -82,6 +84,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     more than their size alone would allow. All documents appear exactly once; a null
     source counts as the source named by the empty string, and a null text has length 0.
     ``keep`` names further columns to return, such as a row number where ids repeat.
+    Blocks have ``block_chars`` characters, or more where that would make more than
+    ``most_turns`` blocks.
     """
     sized = docs.select("doc_id", *keep, F.coalesce("source", F.lit("")).alias("source"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64("doc_id", F.col("text").isNull()).alias("shuffled"))
@@ -89,6 +93,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
     before = parts.select("source", "part", (F.sum("size").over(Window.partitionBy("source").orderBy("part")) - F.col("size")).alias("before"))
     totals = parts.groupBy("source").agg(F.sum("size").alias("size")).orderBy("source").collect()
+    block_chars = max(block_chars, sum(row["size"] for row in totals) // most_turns + 1)
     names = [row["source"] for row in totals]
     shares = [max(row["size"], 1) ** TEMPERATURE if weights is None else weights.get(row["source"], 0.0) for row in totals]
     order = np.frombuffer(deal_turns(shares, [row["size"] // block_chars + 1 for row in totals]), np.int32)

@@ -81,6 +81,12 @@ def test_sources_that_run_out_leave_no_empty_turns():
     assert abs(np.cumsum(later == 1) - 0.6 * np.arange(1, len(later) + 1)).max() < 2
 
 
+def test_blocks_grow_where_there_would_be_too_many(spark):
+    docs = spark.range(1500).selectExpr("id doc_id", "concat('s', id % 3) source", "repeat('x', 100) text")
+    mixed = mix_sources(docs, block_chars=100, most_turns=60).collect()
+    assert len(mixed) == 1500 and 50 <= len({r["turn"] for r in mixed}) <= 63
+
+
 def test_mix_holds_all_odd_documents(odd_docs, texts):
     assert sorted(r["doc_id"] for r in mix_sources(odd_docs).collect()) == sorted(texts)
 
