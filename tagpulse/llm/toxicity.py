@@ -25,6 +25,8 @@ STEM_BYTES = 4
 RATE, RATE_OFFSET, L1, L2 = 0.3, 1.0, 3.0, 0.1
 HELD_OUT_PARTS = 5
 TOXIC_FROM = 0.5
+#: Text whose features are found at once; they take about a hundred times its size.
+SLICE_BYTES = 1 << 20
 #: How many times an example counts; toxic texts are few.
 EXAMPLE_WEIGHT = (1, 2)
 
@@ -71,11 +73,12 @@ def fit_weights(examples: list[tuple[np.ndarray, int]]) -> np.ndarray:
 def _fit(batches):
     examples = []
     for batch in batches:
-        for first, end in text_slices(batch["text"].to_numpy()):
+        for first, end in text_slices(batch["text"].to_numpy(), SLICE_BYTES):
             owner, slots = text_features(batch["text"].iloc[first:end])
             keys = np.unique(owner * SLOTS + slots)
             bounds = np.searchsorted(keys, np.arange(end - first + 1) * SLOTS)
-            examples += [((keys[a:b] % SLOTS).astype(np.int32), int(label > 0)) for a, b, label in zip(bounds, bounds[1:], batch["toxic"].iloc[first:end])]
+            slots = (keys % SLOTS).astype(np.int32)
+            examples += [(slots[a:b], int(label > 0)) for a, b, label in zip(bounds, bounds[1:], batch["toxic"].iloc[first:end])]
     weights = fit_weights(examples)
     slots = np.flatnonzero(weights)
     yield pd.DataFrame({"slot": slots, "weight": weights[slots]})
@@ -104,7 +107,7 @@ def toxicity_score(weights: dict[int, float]):
         dense[slots] = values
         for texts in batches:
             totals = [np.empty(0)]
-            for first, end in text_slices(texts.to_numpy()):
+            for first, end in text_slices(texts.to_numpy(), SLICE_BYTES):
                 owner, found = text_features(texts.iloc[first:end])
                 telling = dense[found] != 0
                 keys = np.unique(owner[telling] * SLOTS + found[telling])
