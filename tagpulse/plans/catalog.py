@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from tagpulse import schema as S
 from tagpulse.functions.time import epoch_millis
 from tagpulse.operators import activity, community, forecast, latency, quality, related, trends
+from tagpulse.operators.answerer_moves import answerer_moves as _answerer_moves
 from tagpulse.operators.answerer_rank import answerer_rank as _answerer_rank, helps
+from tagpulse.operators.change_points import tag_change_points as _tag_change_points
+from tagpulse.operators.revisions import published_figure_revisions as _published_figure_revisions
+from tagpulse.operators.tag_spellings import tag_spelling_losses as _tag_spelling_losses
+from tagpulse.plans.answerer_summaries import answerers_in_periods, take_answers
 from tagpulse.plans.delivery_refresh import take_deliveries
 from tagpulse.plans.export import read_csv, write_single_csv
 from tagpulse.plans.ingest_job import ingest_dump
+from tagpulse.plans.question_history import take_into_history
 from tagpulse.plans.reports import run_trend_reports
 from tagpulse.session import scratch_path
 from tagpulse.sources import dump
@@ -440,3 +446,33 @@ def delivery_refresh_job(spark, data_dir):
     first = F.col("delivery") == rows.agg(F.min("delivery")).scalar()
     take_deliveries(spark, rows.filter(first), folder)
     return take_deliveries(spark, rows.filter(~first), folder)
+
+
+def published_figure_revisions(spark, data_dir):
+    """The published monthly figures that each question delivery changes, before and after it."""
+    return _published_figure_revisions(read_table(spark, data_dir, "question_deliveries"))
+
+
+def question_history_job(spark, data_dir):
+    """Every version of every question, with the deliveries between which it held."""
+    return take_into_history(spark, read_table(spark, data_dir, "question_deliveries"), scratch_path(spark, "history"))
+
+
+def answerer_moves(spark, data_dir):
+    """From which tag to which the site's helpers move from year to year."""
+    return _answerer_moves(_questions(spark, data_dir), _answers(spark, data_dir))
+
+
+def answerers_in_any_period(spark, data_dir):
+    """Estimated distinct answerers per tag in every span of 12 months, from stored monthly summaries."""
+    return answerers_in_periods(take_answers(spark, _questions(spark, data_dir), _answers(spark, data_dir), scratch_path(spark, "answerers")))
+
+
+def tag_change_points(spark, data_dir):
+    """The runs of months over which each tag kept a steady share of the questions."""
+    return _tag_change_points(activity.tag_month_stats(_questions(spark, data_dir)))
+
+
+def tag_spelling_losses(spark, data_dir):
+    """How many questions each tag misses because they spell it differently."""
+    return _tag_spelling_losses(_questions(spark, data_dir))

@@ -422,3 +422,32 @@ SELECT month, tag,
        CAST(row_number() OVER (PARTITION BY month ORDER BY questionCount DESC, tag) AS INTEGER) AS rank,
        questionCount
 FROM tm"""
+
+ANSWERER_MOVES_SQL = _with("""
+pairs AS (SELECT DISTINCT a.owner_user_id AS u, a.aid, qt.tag, year(a.creation_date) AS y
+          FROM qt JOIN answer_posts a ON a.parent_id = qt.qid
+          WHERE qt.answer_count > 0 AND a.owner_user_id IS NOT NULL AND a.creation_date IS NOT NULL)""", """
+counts AS (SELECT u, y, tag, count(*) AS n FROM pairs GROUP BY u, y, tag)""", """
+homes AS (SELECT u, y, first(tag ORDER BY n DESC, tag) AS tag FROM counts GROUP BY u, y)""", """
+moves AS (SELECT lag(tag) OVER (PARTITION BY u ORDER BY y) AS fromTag, tag AS toTag FROM homes)""") + """
+SELECT fromTag, toTag, count(*) AS moveCount, count(*) / sum(count(*)) OVER (PARTITION BY fromTag) AS share
+FROM moves WHERE fromTag IS NOT NULL GROUP BY fromTag, toTag"""
+
+_SPACES = r"[\x09-\x0D\x{85}\p{Z}]+"
+
+TAG_SPELLING_LOSSES_SQL = _with("""
+parts AS (SELECT qid, tag, unnest(string_split(tag, '|')) AS part FROM (SELECT DISTINCT qid, tag FROM qt))""", f"""
+meant AS (SELECT qid, tag, lower(regexp_replace(part, '^{_SPACES}|{_SPACES}$', '', 'g')) AS clean FROM parts)""", """
+counts AS (SELECT clean, count(DISTINCT qid) FILTER (WHERE tag = clean) AS exactCount, count(DISTINCT qid) AS allCount,
+                  count(DISTINCT tag) AS spellings FROM meant WHERE clean <> '' GROUP BY clean)""") + """
+SELECT clean AS cleanTag, exactCount, allCount, allCount - exactCount AS missedCount, spellings
+FROM counts WHERE allCount > exactCount"""
+
+_STATE = "title, tags, creation_date, view_count, answer_count, accepted_answer_id, owner_user_id, score"
+
+QUESTION_HISTORY_JOB_SQL = f"""
+WITH states AS (SELECT * FROM question_deliveries
+                QUALIFY row_number() OVER (PARTITION BY qid, delivery ORDER BY arrival DESC) = 1),
+marked AS (SELECT *, row({_STATE}) AS state, lag(row({_STATE})) OVER (PARTITION BY qid ORDER BY delivery) AS before FROM states)
+SELECT qid, delivery AS validFrom, lead(delivery) OVER (PARTITION BY qid ORDER BY delivery) AS validTo, {_STATE}
+FROM marked WHERE state IS DISTINCT FROM before"""

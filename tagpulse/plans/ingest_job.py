@@ -55,6 +55,16 @@ def newest_load(spark: SparkSession, out_dir: str, last: str = COUNTS) -> str:
     return complete
 
 
+def newest_table(spark: SparkSession, out_dir: str, name: str, last: str | None = None) -> DataFrame | None:
+    """The table ``name`` of the newest complete load under ``out_dir``; None before the first."""
+    if not path_exists(spark, out_dir):
+        return None
+    try:
+        return spark.read.parquet(f"{newest_load(spark, out_dir, last or name)}/{name}")
+    except FileNotFoundError:
+        return None
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The newest (questions, answers, rejects) tables written by :func:`ingest_dump`."""
     load = newest_load(spark, out_dir)

@@ -38,7 +38,7 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    for t in ["question_posts", "answer_posts", "post_xml"]:
+    for t in ["question_posts", "answer_posts", "question_deliveries", "post_xml"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
