@@ -16,11 +16,14 @@ costs about n comparisons instead of n * n:
 
 1. the class of a bucket that comes first by a hash leads it. Each class is compared with
    one leader, that of most of its buckets, and the links are merged into groups;
-2. every class that is still outside its bucket's largest group is compared with all
-   classes of the bucket outside its own group. Pairs inside a group need no test, as
-   they are connected already, so no group differs from that of an all-pairs test. Of
-   buckets with the same classes one is enough. These comparisons run block against block
-   inside the tasks, and only links leave them.
+2. every class that is still outside its bucket's largest group is compared with the
+   classes of the bucket until a link joins it to that group, or with all of them if none
+   does. Pairs inside a group need no test, as they are connected already, so no group
+   differs from that of an all-pairs test. Of buckets with the same classes one is enough.
+   These comparisons run inside the tasks, and only links that join two groups leave them:
+   fewer than the bucket has groups. A bucket too large for one task is cut into blocks.
+   Each block is first compared with itself, which joins most of what belongs together;
+   only classes that are still outside then meet the other blocks.
 
 With 50 bands of 6 positions a pair of similarity 0.8 shares no band with probability
 3e-7.
@@ -39,6 +42,8 @@ POSITIONS = 307  # the first prime from BANDS * ROWS on
 #: Shingles of the classes that are compared as one block, on average.
 BLOCK_SHINGLES = 1 << 18
 COLUMNS = 4096
+#: So many classes of a block are compared first; each further part is twice as large.
+FIRST_PART = 64
 #: So many ids travel to the texts (8 bytes each); if there are more, the texts are shuffled.
 MOST_CARRIED_IDS = 4_000_000
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -169,18 +174,37 @@ def _shared_counts(these: list[np.ndarray], those: list[np.ndarray]) -> np.ndarr
     return counts
 
 
+def _joining_links(outside, members, largest: int, percent: int) -> list[tuple[int, int]]:
+    """Links between ``outside`` and ``members`` that join every two groups which any of their links join.
+
+    A class that has reached the group ``largest`` is compared no further: what else it is
+    linked with is compared with that group on its own account.
+    """
+    _, group = np.unique([largest, *(x["root"] for x in outside), *(x["root"] for x in members)], return_inverse=True)
+    own, other = group[1:len(outside) + 1], group[len(outside) + 1:]
+    joined = np.arange(len(group))
+    these, those = ([np.asarray(x["shingles"]) for x in side] for side in (outside, members))
+    links, first, last = [], 0, FIRST_PART
+    while first < len(those) and len(rest := np.flatnonzero(joined[own] != joined[group[0]])):
+        left, right = [these[i] for i in rest], those[first:last]
+        shared = _shared_counts(left, right).astype(np.int64)
+        sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+        for i, near in zip(rest, 100 * shared >= percent * (sizes - shared)):
+            found = first + np.flatnonzero(near)
+            reached, at = np.unique(joined[other[found]], return_index=True)
+            links += [(outside[i]["rep"], members[j]["rep"]) for j in found[at[reached != joined[own[i]]]]]
+            joined[np.isin(joined, reached)] = joined[own[i]]
+        first, last = last, 3 * last - 2 * first
+    return links
+
+
 def _compare_blocks(similarity: float):
     percent = round(similarity * 100)
 
     def run(batches):
         for batch in batches:
-            for outside, members in zip(batch["outside"], batch["members"]):
-                these, those = ([np.asarray(x["shingles"]) for x in side] for side in (outside, members))
-                shared = _shared_counts(these, those)
-                sizes = np.array([len(s) for s in these])[:, None] + np.array([len(s) for s in those])
-                roots = [np.array([x["root"] for x in side]) for side in (outside, members)]
-                i, j = np.nonzero((100 * shared >= percent * (sizes - shared)) & (roots[0][:, None] != roots[1]))
-                yield pd.DataFrame({"a": [outside[k]["rep"] for k in i], "b": [members[k]["rep"] for k in j]}, dtype="int64")
+            for outside, members, largest in zip(batch["outside"], batch["members"], batch["largest"]):
+                yield pd.DataFrame(_joining_links(outside, members, largest, percent), columns=["a", "b"], dtype="int64")
     return run
 
 
@@ -199,15 +223,26 @@ def _split_buckets(grouped: DataFrame, tested: DataFrame) -> DataFrame:
     return once.join(tested.withColumn("n", F.lit(2).cast("long")), ["a", "b", "n"], "left_anti").select("first.*")
 
 
-def _links_across(split: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Links of the classes outside their bucket's largest group, from (bucket, rep, root, largest, shingles)."""
+def _split_members(members: DataFrame, groups: DataFrame, tested: DataFrame) -> DataFrame:
+    """(bucket, rep, n_shingles, root, largest, shingles) of the classes in buckets with several groups."""
+    grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
+    return save_step(grouped.join(_split_buckets(grouped, tested), "bucket"))
+
+
+def _links_outside(split: DataFrame, sets: DataFrame, similarity: float, across: bool) -> DataFrame:
+    """Links that join classes outside their bucket's largest group, from the rows of ``_split_members``.
+
+    Each block of a bucket is compared with itself or, with ``across``, with all blocks.
+    """
     block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("in_bucket") / BLOCK_SHINGLES))
     full = split.withColumnRenamed("shingles", "in_bucket").join(sets.select("rep", "shingles"), "rep").withColumn("block", block)
-    in_blocks = lambda rows, name: rows.groupBy("bucket", "block").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name), F.first("largest").alias("largest")).drop("block")
-    fits = F.col("in_bucket") <= BLOCK_SHINGLES
-    small = in_blocks(full.filter(fits), "members").select(F.expr("filter(members, m -> m.root != largest)").alias("outside"), "members")
-    large = in_blocks(full.filter(~fits & (F.col("root") != F.col("largest"))), "outside").drop("largest").join(in_blocks(full.filter(~fits), "members"), "bucket")
-    return small.union(large.select("outside", "members")).mapInPandas(_compare_blocks(similarity), "a long, b long").distinct()
+    in_blocks = lambda rows, name: rows.groupBy("bucket", "block", "largest").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name))
+    members = in_blocks(full, "members")
+    if across:
+        pairs = in_blocks(full.filter("root != largest"), "outside").drop("block", "largest").join(members, "bucket")
+    else:
+        pairs = members.withColumn("outside", F.expr("filter(members, m -> m.root != largest)")).filter("size(outside) > 0")
+    return save_step(pairs.select("outside", "members", "largest").mapInPandas(_compare_blocks(similarity), "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -238,11 +273,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     links = save_step(_verified(to_leader, sets, similarity))
     groups = connected_groups(links)
 
-    grouped = members.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("bucket", "rep", "n_shingles", F.coalesce("root", "rep").alias("root"))
-    split = save_step(grouped.drop("n_shingles").join(_split_buckets(grouped, to_leader), "bucket"))
-    more = save_step(_links_across(split, sets, similarity))
-    if not more.isEmpty():
-        groups = connected_groups(links.union(more))
+    split = _split_members(members, groups, to_leader)
+    for across in (False, True):
+        more = _links_outside(split, sets, similarity, across)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = connected_groups(links)
+        large = split.filter(F.col("shingles") > BLOCK_SHINGLES).select("bucket", "rep", "n_shingles")
+        if across or large.isEmpty():
+            break
+        split = _split_members(large, groups, to_leader)
 
     of_class = classes.select("set_key", "rep").join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("set_key", F.coalesce("root", "rep").alias("root"))
     return described.select("doc_id", "n_shingles", "set_key").join(of_class, "set_key", "left").select(

@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tagpulse.llm import near_duplicates
 from tagpulse.llm.fingerprints import fingerprint_edits
 from tagpulse.llm.language_model import CARRIED_WORDS, CLASSES, CODE_BITS, OWN_CLASS, CarriedWords, pair_log_ratios, score_texts
 from tagpulse.llm.near_duplicates import near_duplicate_groups
@@ -77,6 +79,41 @@ def test_near_duplicate_groups_equal_all_pairs(odd_docs, texts):
     assert got == {doc: (len(sets[doc]), root[doc], root[doc] == doc) for doc in texts}
 
 
+def test_links_of_a_large_group_grow_with_its_classes():
+    # Made-up sets: each lacks three of the same 100 elements, so all are near each other.
+    pick = random.Random(4)
+    classes = [{"rep": i, "root": i, "shingles": np.array(sorted(pick.sample(range(100), 97)))} for i in range(300)]
+    far = {"rep": 300, "root": 300, "shingles": np.arange(50, 150)}
+    batch = pd.DataFrame({"outside": [[*classes[1:], far]], "members": [[far, *classes]], "largest": [0]})
+    links = pd.concat(near_duplicates._compare_blocks(0.8)([batch]))
+    assert len(links) == 299
+    assert set(links["a"]) | set(links["b"]) == set(range(300))
+
+
+@pytest.mark.parametrize("block_shingles", [300, near_duplicates.BLOCK_SHINGLES])
+def test_near_copies_around_the_threshold_equal_all_pairs(spark, monkeypatch, block_shingles):
+    # Made-up texts: families of edited copies, about half of whose pairs are similar enough.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block_shingles)
+    pick, rows = random.Random(12), []
+    for family in range(4):
+        base = [f"w{pick.randrange(10 ** 6)}" for _ in range(60)]
+        for _ in range(50):
+            words = list(base)
+            for place in pick.sample(range(60), 2 + family):
+                words[place] = f"x{pick.randrange(10 ** 6)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = [set(zip(t.split(), t.split()[1:])) for _, t in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+    assert 4 < len(set(root)) < len(rows)
+
+
 def test_near_duplicates_of_nothing(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
