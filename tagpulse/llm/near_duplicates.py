@@ -19,7 +19,9 @@ costs about n comparisons instead of n * n:
 2. every class that is still outside its bucket's largest group is compared with the
    classes of the bucket until a link joins it to that group, or with all of them if none
    does. Pairs inside a group need no test, as they are connected already, so no group
-   differs from that of an all-pairs test. Of buckets with the same classes one is enough.
+   differs from that of an all-pairs test. Similar classes meet in many buckets, so buckets
+   with common classes become one as long as one task can hold it, and each set travels once;
+   of larger buckets with the same classes one is enough.
    These comparisons run inside the tasks, and only links that join two groups leave them:
    fewer than the bucket has groups. A bucket too large for one task is cut into blocks.
    Each block is first compared with itself, which joins most of what belongs together;
@@ -44,7 +46,7 @@ BLOCK_SHINGLES = 1 << 18
 COLUMNS = 4096
 #: So many classes of a block are compared first; each further part is twice as large.
 FIRST_PART = 64
-#: So many ids travel to the texts (8 bytes each); if there are more, the texts are shuffled.
+#: So many ids travel to the texts or sets (8 bytes each); if there are more, those are shuffled.
 MOST_CARRIED_IDS = 4_000_000
 _UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -208,6 +210,17 @@ def _compare_blocks(similarity: float):
     return run
 
 
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, rep, leader, n_shingles) of the classes in buckets that hold several.
+
+    Most buckets hold one class. Both uses of the rows read the same columns and leave out
+    the same rows, so that Spark shuffles them once.
+    """
+    in_bands = classes.filter("rep is not null").select("rep", F.explode("bands").alias("bucket")).filter("bucket is not null").repartition("bucket")
+    shared = in_bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("rep", F.xxhash64("rep")).alias("leader")).filter("n > 1").drop("n")
+    return in_bands.join(shared, "bucket").join(classes.select("rep", "n_shingles"), "rep")
+
+
 def _split_buckets(grouped: DataFrame, tested: DataFrame) -> DataFrame:
     """(bucket, largest, shingles) of the buckets with several groups, once for the same classes.
 
@@ -229,13 +242,33 @@ def _split_members(members: DataFrame, groups: DataFrame, tested: DataFrame) ->
     return save_step(grouped.join(_split_buckets(grouped, tested), "bucket"))
 
 
+def _merge_buckets(split: DataFrame, tested: DataFrame) -> DataFrame:
+    """The rows of ``_split_members`` with buckets that share classes, also through others, made one.
+
+    Buckets stay apart where all of them together are more than a block.
+    """
+    first = split.groupBy("bucket").agg(F.min("rep").alias("b"))
+    merged = connected_groups(split.select("bucket", F.col("rep").alias("a")).join(first, "bucket").select("a", "b"))
+    rows = split.select("bucket", "rep", "n_shingles", "root").join(merged.select(F.col("node").alias("rep"), F.col("root").alias("merged")), "rep")
+    small = (rows.select("merged", "rep", "n_shingles").distinct().groupBy("merged").agg(F.sum("n_shingles").alias("shingles"))
+             .filter(F.col("shingles") <= BLOCK_SHINGLES).select("merged", F.col("merged").alias("one")))
+    rows = save_step(rows.join(small, "merged", "left").select(F.coalesce("one", "bucket").alias("bucket"), "rep", "n_shingles", "root").distinct())
+    return save_step(rows.join(_split_buckets(rows, tested), "bucket"))
+
+
+def _carried(ids: DataFrame) -> DataFrame:
+    """``ids``, saved, to be sent to the rows of a join unless there are too many."""
+    return F.broadcast(ids) if ids.count() <= MOST_CARRIED_IDS else ids
+
+
 def _links_outside(split: DataFrame, sets: DataFrame, similarity: float, across: bool) -> DataFrame:
     """Links that join classes outside their bucket's largest group, from the rows of ``_split_members``.
 
     Each block of a bucket is compared with itself or, with ``across``, with all blocks.
     """
     block = F.pmod(F.xxhash64("rep"), F.ceil(F.col("in_bucket") / BLOCK_SHINGLES))
-    full = split.withColumnRenamed("shingles", "in_bucket").join(sets.select("rep", "shingles"), "rep").withColumn("block", block)
+    needed = sets.select("rep", "shingles").join(_carried(save_step(split.select("rep").distinct())), "rep", "left_semi")
+    full = split.withColumnRenamed("shingles", "in_bucket").join(needed, "rep").withColumn("block", block)
     in_blocks = lambda rows, name: rows.groupBy("bucket", "block", "largest").agg(F.collect_list(F.struct("rep", "root", "shingles")).alias(name))
     members = in_blocks(full, "members")
     if across:
@@ -258,13 +291,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     described = save_step(texts.mapInPandas(_describe(shingle_words), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
     classes = save_step(described.filter("set_key is not null and doc_id is not null").groupBy("set_key")
                         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.min_by("bands", "doc_id").alias("bands")))
-    in_bands = classes.select("rep", "n_shingles", F.explode("bands").alias("bucket"))
-    shared_buckets = in_bands.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("rep", F.xxhash64("rep")).alias("leader")).filter("n > 1").drop("n")
-    members = save_step(in_bands.join(shared_buckets, "bucket"))
+    members = save_step(_shared_buckets(classes))
 
     candidates = members.select("rep").distinct().join(classes.select("rep", "set_key"), "rep")
     ids = save_step(candidates.select(F.col("rep").alias("doc_id")).distinct())
-    candidate_texts = texts.join(F.broadcast(ids) if ids.count() <= MOST_CARRIED_IDS else ids, "doc_id", "left_semi")
+    candidate_texts = texts.join(_carried(ids), "doc_id", "left_semi")
     sets = save_step(candidate_texts.mapInPandas(_collect_sets(shingle_words), "set_key binary, shingles array<long>")
                      .join(candidates, "set_key").groupBy("rep", "set_key").agg(F.first("shingles").alias("shingles")))
 
@@ -273,7 +304,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     links = save_step(_verified(to_leader, sets, similarity))
     groups = connected_groups(links)
 
-    split = _split_members(members, groups, to_leader)
+    split = _merge_buckets(_split_members(members, groups, to_leader), to_leader)
     for across in (False, True):
         more = _links_outside(split, sets, similarity, across)
         if not more.isEmpty():

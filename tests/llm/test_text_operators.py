@@ -114,6 +114,29 @@ def test_near_copies_around_the_threshold_equal_all_pairs(spark, monkeypatch, bl
     assert 4 < len(set(root)) < len(rows)
 
 
+def test_rows_of_bands_are_shuffled_once(spark):
+    # Made-up classes: 1 and 2 share bucket 7, 3 is alone in its buckets.
+    classes = spark.createDataFrame([(1, 5, [7, 8]), (2, 6, [7, 9]), (3, 4, [10, 11])], "rep long, n_shingles long, bands array<long>").checkpoint()
+    shared = near_duplicates._shared_buckets(classes)
+    assert {(r["bucket"], r["rep"], r["n_shingles"]) for r in shared.collect()} == {(7, 1, 5), (7, 2, 6)}
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"(?m)^[ :+-]*Exchange hashpartitioning\(bucket", plan)) == 1
+
+
+def test_buckets_with_common_classes_are_compared_as_one(spark, monkeypatch):
+    # Made-up classes: buckets 1 to 3 hang together, 4 stands alone, 5 and 6 are together more than a block.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 50)
+    buckets = {1: [11, 12, 13], 2: [11, 12, 14], 3: [14, 15], 4: [21, 22], 5: [31, 32, 33, 34], 6: [31, 32, 33, 35]}
+    rows = [(bucket, rep, 10 + rep // 31, rep, reps[-1], 0) for bucket, reps in buckets.items() for rep in reps]
+    split = spark.createDataFrame(rows, "bucket long, rep long, n_shingles long, root long, largest long, shingles long")
+    merged = near_duplicates._merge_buckets(split, spark.createDataFrame([], "a long, b long"))
+    got = {}
+    for r in merged.collect():
+        got.setdefault((r["bucket"], r["shingles"]), []).append(r["rep"])
+    assert sorted(map(sorted, got.values())) == [[11, 12, 13, 14, 15], [21, 22], buckets[5], buckets[6]]
+    assert sorted(n for _, n in got) == [20, 44, 44, 50]
+
+
 def test_near_duplicates_of_nothing(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
