@@ -45,6 +45,10 @@ ROW_ELEMENT = (rf"^{_WS}*+<row(?:{_WS}++{_NAME}{_WS}*+={_WS}*+{_QUOTED})*+"
 # begins where the last one ended, so text inside the element is never taken for one.
 _ATTRIBUTE = rf"(?:^[\x00-\x20]*+<row|\G(?<!^)){_WS}++({_NAME}){_WS}*+={_WS}*+(?:\"[^\"]*+\"|'[^']*+')"
 
+# What every question line holds: type 1, maybe after zeros or with digits as character
+# references. Names in any case, as the XML reader matches them.
+_TYPE_ONE = rf"(?i)PostTypeId{_WS}*+={_WS}*+[\"']0*+(?:1[\"']|&)"
+
 INTEGER = r"^-?[0-9]+\z"
 CREATION_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
@@ -80,6 +84,14 @@ def post_row_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col(S.LINE).rlike(ROW_LINE))
 
 
+def question_candidates(lines: DataFrame) -> DataFrame:
+    """All lines that may hold a question, unchanged: found by a text search, far cheaper than the parse.
+
+    For readers of questions alone; a few other lines may pass, and most rejected ones do not.
+    """
+    return lines.filter(F.col(S.LINE).rlike(_TYPE_ONE))
+
+
 def _integer_ok(value: F.Column, sql_type: str = "bigint") -> F.Column:
     return value.rlike(INTEGER) & value.try_cast(sql_type).isNotNull()
 

@@ -26,7 +26,7 @@ def start_tag_month_stats(lines: DataFrame, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     """Start maintaining the statistics of the line stream in ``table_dir``."""
-    stats = tag_month_stats(dump.questions_of(dump.classify_lines(lines)))
+    stats = tag_month_stats(dump.questions_of(dump.classify_lines(dump.question_candidates(lines))))
 
     def store(updated: DataFrame, batch_id: int) -> None:
         write_batch_partition(updated, table_dir, batch_id)

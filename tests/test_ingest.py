@@ -69,6 +69,14 @@ def test_row_line_selection(spark):
     assert [r[0] for r in dump.post_row_lines(lines).collect()] == ["\t" + ANSWER, "  " + ANSWER]
 
 
+@pytest.mark.parametrize("kind", ['="1"', "='1'", '="001"', ' =\t"1"', '="&#49;"', '="0&#x31;"'])
+def test_question_candidates_hold_every_question(spark, kind):
+    line = QUESTION.replace('PostTypeId="1"', f"PostTypeId{kind}")
+    lines = _lines(spark, line, ANSWER, None, "", "<posts>", QUESTION.replace('PostTypeId="1"', 'PostTypeId="11"'))
+    assert [r[0] for r in dump.question_candidates(lines).collect()] == [line]
+    assert _questions(spark, line) == _questions(spark, QUESTION)
+
+
 # Unusual but well-formed dump lines, made up for the test.
 UNUSUAL = [
     ANSWER.replace(" />", "><!-- moved > here </row> --></row>"),

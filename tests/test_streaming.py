@@ -44,6 +44,19 @@ def test_stream_ingest_and_stats_with_restart(spark, data_root, scratch):
     assert _sorted(current_tag_month_stats(spark, stats)) == _sorted(tag_month_stats(dump.ingest_questions(lines)))
 
 
+def test_running_statistics_leave_out_answers_before_the_parse(spark, data_root, scratch, capsys):
+    lines = dump.read_dump_lines(spark, os.path.join(data_root, "odd", "post_xml.parquet"), "parquet")
+    source, stats = os.path.join(scratch, "source"), os.path.join(scratch, "stats")
+    _deliver(lines, source, 1, [0])
+    query = start_tag_month_stats(read_line_stream(spark, source, "parquet"), stats, os.path.join(scratch, "cp"))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    last_filter = plan.rindex(" Filter ")
+    assert plan.rindex("from_xml") < last_filter and "PostTypeId" in plan[last_filter:]
+    assert _sorted(current_tag_month_stats(spark, stats)) == _sorted(tag_month_stats(dump.ingest_questions(lines)))
+
+
 def test_tables_read_empty_before_the_first_batch(spark, scratch):
     assert read_ingested_table(spark, os.path.join(scratch, "none"), "questions").count() == 0
     assert read_ingested_table(spark, os.path.join(scratch, "none"), "rejects").columns == ["value", "reason"]
