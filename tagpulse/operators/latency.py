unanswered_wait_by_tag: join the waits once and share the shuffle of their lengths

Symptom: The query shuffles far more than it reads: over 10 MB of tables (0.01 GB) it writes 80 MB and reads 109 MB of shuffle data.
Evidence: Question rows are grouped by question and tag twice, and joined to their own delays afterwards. The lengths of the waits are worked out and shuffled twice, because one of their uses drops a column and cannot share the shuffle. All lengths are then joined and sorted a second time, though the median lies in one class of lengths per tag.
Fix: time_to_first_answer can keep the questions without an answer, so one grouping and one join give all waits. All uses of the lengths read the same columns and share one shuffle. Sums over whole classes tell where the median lies, and only that class is sorted again.
Effect: at 1 GB of input CPU 358 -> 281 s, shuffle 0.72 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 231 -> 192 MB; at 6 GB of input CPU 1238 -> 825 s, shuffle 4.06 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.67 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 789 -> 562 MB; with hot keys, at 1 GB of input CPU 364 -> 283 s, shuffle 0.71 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 231 -> 192 MB.

@@ -19,7 +19,7 @@ from tagpulse.functions.durations import spell_duration
 from tagpulse.operators.order_stats import exact_quantiles
 
 
-def time_to_first_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
+def time_to_first_answer(questions: DataFrame, answers: DataFrame, with_open: bool = False) -> DataFrame:
     """Delay to the earliest answer per (qid, tag), for questions declaring answers.
 
     A question declaring 0 answers has no row even when answers exist; answers
@@ -28,9 +28,18 @@ def time_to_first_answer(questions: DataFrame, answers: DataFrame) -> DataFrame:
     latest asked time per (qid, tag), so repeated copies of a row collapse
     map-side. The minimum over all pairs is then earliest answer minus latest
     asked time.
+
+    ``with_open`` keeps every (qid, tag), with a null delay where there is none, and adds
+    ``askedMs``, the latest asked time of all its rows.
     """
     first = (answers.groupBy(F.col(S.PARENT_ID).alias(S.QID))
              .agg(F.min(S.A_TIMESTAMP).alias("_first_ms")))
+    if with_open:
+        asked = questions.groupBy(S.QID, S.TAG).agg(
+            F.max(S.Q_TIMESTAMP).alias("askedMs"),
+            F.max(F.when(F.col(S.ANSWER_COUNT) > 0, F.col(S.Q_TIMESTAMP))).alias("_asked_ms"))
+        return (asked.join(first, S.QID, "left")
+                .select(S.QID, S.TAG, (F.col("_first_ms") - F.col("_asked_ms")).alias(S.TIME_MS), "askedMs"))
     asked = (questions.filter(F.col(S.ANSWER_COUNT) > 0)
              .groupBy(S.QID, S.TAG).agg(F.max(S.Q_TIMESTAMP).alias("_asked_ms")))
     return (asked.join(first, S.QID)
@@ -129,27 +138,39 @@ def unanswered_wait_by_tag(questions: DataFrame, answers: DataFrame, until: Colu
     does; ``openAfterDay`` is the share after one day.
 
     The lengths of a tag fall into at most some thousand classes, each about one percent
-    wide, so no task sorts all waits of a common tag.
+    wide, so no task sorts all waits of a common tag. Sums over whole classes tell in which
+    one the share falls to a half; only that one is looked through for the median.
     """
-    asked = questions.groupBy(S.QID, S.TAG).agg(F.max(S.Q_TIMESTAMP).alias("_asked_ms"))
-    waits = asked.join(time_to_first_answer(questions, answers), [S.QID, S.TAG], "left")
-    lasted = waits.select(S.TAG, F.coalesce(S.TIME_MS, until - F.col("_asked_ms")).alias("ms"), F.col(S.TIME_MS).isNotNull().cast("bigint").alias("over"))
+    waits = time_to_first_answer(questions, answers, with_open=True)
+    lasted = waits.select(S.TAG, F.coalesce(S.TIME_MS, until - F.col("askedMs")).alias("ms"), F.col(S.TIME_MS).isNotNull().alias("over"))
     width = F.floor(F.log2(F.abs("ms") + F.lit(1)) * 64)
-    lengths = lasted.groupBy(S.TAG, F.when(F.col("ms") < 0, -width).otherwise(width).alias("class"), "ms").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("over").alias("over"))
+    # Waits of unknown length are left out here, so that all uses of the lengths share one shuffle.
+    lengths = (lasted.groupBy(S.TAG, "ms").agg(F.count_if("over").alias("over"), F.count_if(~F.col("over")).alias("open"))
+               .withColumn("class", F.when(F.col("ms") < 0, -width).otherwise(width)).filter(F.col("class").isNotNull()))
 
-    up_from = Window.partitionBy(S.TAG, "class").orderBy("ms")
-    classes = lengths.groupBy(S.TAG, "class").agg(F.sum("n").alias("_in_class"))
-    longer = F.sum("_in_class").over(Window.partitionBy(S.TAG).orderBy(F.desc("class"))) - F.col("_in_class")
-    waiting = F.col("_longer") + F.sum("n").over(up_from.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    n, up_from = F.col("over") + F.col("open"), Window.partitionBy(S.TAG, "class").orderBy("ms")
+    waiting = F.col("_longer") + F.sum(n).over(up_from.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     # Logarithms turn the product into sums; the share is 0 once nobody waits on.
-    at_risk = lengths.join(classes.select(S.TAG, "class", longer.alias("_longer")), [S.TAG, "class"]).withColumn("_waiting", waiting)
-    stay = at_risk.withColumn("_stay", F.when(F.col("over") == F.col("_waiting"), F.lit(float("-inf"))).otherwise(F.log(1 - F.col("over") / F.col("_waiting"))))
-    of_class = stay.groupBy(S.TAG, "class").agg(F.sum("_stay").alias("_of_class"))
+    stay = F.when(F.col("over") == F.col("_waiting"), F.lit(float("-inf"))).otherwise(F.log(1 - F.col("over") / F.col("_waiting")))
+
+    def lengths_in(classes: DataFrame) -> DataFrame:
+        return lengths.join(classes, [S.TAG, "class"]).withColumn("_waiting", waiting).withColumn("_stay", stay)
+
+    in_class = lengths.groupBy(S.TAG, "class").agg(F.sum(n).alias("_in_class"))
+    longer = F.sum("_in_class").over(Window.partitionBy(S.TAG).orderBy(F.desc("class"))) - F.col("_in_class")
+    classes = lengths_in(in_class.select(S.TAG, "class", longer.alias("_longer"))).groupBy(S.TAG, "class", "_longer").agg(
+        F.sum(n).alias("_n"), F.sum("open").alias("_open"), F.sum("_stay").alias("_of_class"),
+        F.sum(F.when(F.col("ms") <= DAY_MS, F.col("_stay"))).alias("_of_day"))
     earlier = F.coalesce(F.sum("_of_class").over(Window.partitionBy(S.TAG).orderBy("class").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    half, place = 0.5 + 1e-9, F.struct("class", "_longer", "_earlier")
+    tags = classes.withColumn("_earlier", earlier).groupBy(S.TAG).agg(
+        F.sum("_n").alias(S.QUESTION_COUNT), F.sum("_open").alias("openCount"),
+        F.exp(F.coalesce(F.sum("_of_day"), F.lit(0.0))).alias("openAfterDay"),
+        # The last class, where the share stays above a half, if it does so everywhere.
+        F.coalesce(F.min(F.when(F.exp(F.col("_earlier") + F.col("_of_class")) <= half, place)), F.max(place)).alias("_half"))
+
+    figures = [S.TAG, S.QUESTION_COUNT, "openCount", "openAfterDay"]
     share = F.exp(F.col("_earlier") + F.sum("_stay").over(up_from.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    shares = stay.join(of_class.select(S.TAG, "class", earlier.alias("_earlier")), [S.TAG, "class"]).withColumn("_share", share)
-    return shares.groupBy(S.TAG).agg(
-        F.sum("n").alias(S.QUESTION_COUNT), (F.sum("n") - F.sum("over")).alias("openCount"),
-        F.min(F.when((F.col("over") > 0) & (F.col("_share") <= 0.5 + 1e-9), F.col("ms"))).alias("medianWaitMs"),
-        F.exp(F.coalesce(F.sum(F.when(F.col("ms") <= DAY_MS, F.col("_stay"))), F.lit(0.0))).alias("openAfterDay"))
+    return (lengths_in(tags.select(*figures, "_half.*")).withColumn("_share", share).groupBy(*figures)
+            .agg(F.min(F.when((F.col("over") > 0) & (F.col("_share") <= half), F.col("ms"))).alias("medianWaitMs"))
+            .select(S.TAG, S.QUESTION_COUNT, "openCount", "medianWaitMs", "openAfterDay"))

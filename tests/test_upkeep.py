@@ -4,6 +4,7 @@ import datetime
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -68,6 +69,33 @@ def test_waits_count_open_questions(spark):
         assert math.isclose(got[tag][3], after_day, abs_tol=1e-9)
 
 
+def test_waits_of_odd_rows(spark):
+    # (question, declared answers, tag, asked); all other columns play no part.
+    asked = [(1, 1, "a", 100), (1, 0, "a", 400), (2, 0, "a", 0), (None, 1, "a", 200), (3, 1, "a", None), (4, 1, None, 0), (5, None, "a", 300),
+             (6, 1, "b", None), (7, 2, "", 700), (8, 1, "c", 2000)]
+    questions = spark.createDataFrame([(q, n, None, 1, tag, None, ms, None) for q, n, tag, ms in asked], QUESTION_SCHEMA)
+    given = [(20, 1, 600), (21, 1, None), (22, 2, 50), (23, None, 250), (24, 3, 90), (25, 4, 10), (26, 5, 310), (27, 7, 650), (28, 8, None)]
+    answers = spark.createDataFrame([(a, q, None, ms, None) for a, q, ms in given], ANSWER_SCHEMA)
+    # Without question, tag or time asked nothing ends a wait; without tag or time it does not count at all.
+    assert rows(unanswered_wait_by_tag(questions, answers, F.lit(1000))) == [("", 1, 0, -50, 0.0), ("a", 4, 3, None, 0.75), ("c", 1, 1, None, 1.0)]
+    assert rows(unanswered_wait_by_tag(questions.limit(0), answers, F.lit(1000))) == []
+    assert rows(unanswered_wait_by_tag(questions, answers.limit(0), F.lit(None).cast("bigint"))) == []
+
+
+def test_waits_are_joined_and_shuffled_once(spark, data_root):
+    # Adaptive plans leave out parts that have not run; at size no side of these joins is broadcast.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = catalog.unanswered_wait_by_tag(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    shuffles = Counter(re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"^(?!.*ReusedExchange).*Exchange hashpartitioning\((.*?), \d+\)", plan, re.M))
+    assert [shuffles[keys] for keys in ("qid, tag", "qid", "tag, ms")] == [1, 1, 1]
+
+
 def test_ranks_solve_their_equation(spark):
     pick = random.Random(4)
     pairs = Counter((a, b) for a, b in ((pick.randrange(40), pick.randrange(10, 60)) for _ in range(300)) if a != b)
